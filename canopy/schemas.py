@@ -6,7 +6,16 @@ and drops the leading zero of a one-time code. Every column is nullable.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 _AUDIT = "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 
@@ -124,7 +133,25 @@ OUTPUT_COLUMNS: dict[str, tuple[str, ...]] = {
 WAREHOUSE_TABLES: tuple[str, ...] = tuple(OUTPUT_COLUMNS)
 
 
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "DOUBLE": DoubleType(),
+    "STRING": StringType(),
+    "BOOLEAN": BooleanType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+
+def ddl_columns(ddl: str) -> list[tuple[str, DataType]]:
+    """``name TYPE, ...`` of a flat table as (name, type) pairs, without a Spark session."""
+    out = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        out.append((name, _TYPES[type_name.upper()]))
+    return out
+
+
 def source_schema(name: str) -> StructType | None:
     """The declared schema of a source table, or None for a table the app does not declare."""
     ddl = SOURCE_DDL.get(name)
-    return StructType.fromDDL(ddl) if ddl else None
+    return StructType([StructField(n, t, True) for n, t in ddl_columns(ddl)]) if ddl else None
