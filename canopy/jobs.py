@@ -21,6 +21,7 @@ from canopy.operators.profile import profile_table as profile
 from canopy.plans import star
 from canopy.plans.layers import raw_table, staged_name, staged_table
 from canopy.plans.reports import duplicate_report, profile_tables
+from canopy.plans.runs import run_parallel
 from canopy.schemas import APP_TABLES
 from canopy.session import DEFAULT_NOW, fresh_dir
 from canopy.sinks.warehouse import conform_load_schema as conform
@@ -231,106 +232,125 @@ def staged_plant_instructions(spark: SparkSession, source_dir: str, now=DEFAULT_
     return _staged_job(spark, source_dir, "plant_instructions", now, lake_root)
 
 
-# Dimensions.
+# Dimensions and facts. Their staged inputs are written to the lake first and read back,
+# so each staged table is computed once however many builders use it, and the plans of
+# the builders stay small. Facts also read their dimensions back from the final layer.
 
-def _dim_users(spark, source_dir, now) -> DataFrame:
-    return star.dim_users(staged_source_table(spark, source_dir, "users", now))
+def stage(spark: SparkSession, source_dir: str, names, now=DEFAULT_NOW,
+          lake_root: str | None = None, parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write STAGED(t) of the named source tables to the lake; return the written tables."""
+    root = lake_root or fresh_dir(spark, "lake")
+    layer = LayerFolder(spark, f"{root.rstrip('/')}/staged")
+    names = list(dict.fromkeys(names))
+    run_parallel([(lambda n=n: layer.write(staged_name(n), staged_source_table(spark, source_dir, n, now)))
+                  for n in names], parallelism)
+    return {n: layer.read(staged_name(n)) for n in names}
 
 
 def dim_users(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """User dimension, credentials kept as the source has them."""
-    return _dim_users(spark, source_dir, now)
+    return star.dim_users(stage(spark, source_dir, ["users"], now)["users"])
 
 
 def dim_users_without_secrets(spark: SparkSession, source_dir: str, now=DEFAULT_NOW,
                               drop: tuple[str, ...] = USER_SECRETS) -> DataFrame:
     """User dimension without password hash, one-time code and push token."""
-    return star.dim_users(staged_source_table(spark, source_dir, "users", now), drop)
+    return star.dim_users(stage(spark, source_dir, ["users"], now)["users"], drop)
 
 
 def dim_my_plants(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Owned-plant dimension."""
-    return star.dim_my_plants(staged_source_table(spark, source_dir, "user_plants", now), _dim_users(spark, source_dir, now),
-                              staged_source_table(spark, source_dir, "plants", now))
+    s = stage(spark, source_dir, ["user_plants", "users", "plants"], now)
+    return star.dim_my_plants(s["user_plants"], star.dim_users(s["users"]), s["plants"])
 
 
 def dim_planting_histories(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Planting dimension."""
-    return star.dim_planting_histories(staged_source_table(spark, source_dir, "user_plant_histories", now),
-                                       _dim_users(spark, source_dir, now))
+    s = stage(spark, source_dir, ["user_plant_histories", "users"], now)
+    return star.dim_planting_histories(s["user_plant_histories"], star.dim_users(s["users"]))
 
 
 def dim_watering_histories(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Watering dimension."""
-    return star.dim_watering_histories(staged_source_table(spark, source_dir, "watering_histories", now),
-                                       _dim_users(spark, source_dir, now), staged_source_table(spark, source_dir, "plants", now))
+    s = stage(spark, source_dir, ["watering_histories", "users", "plants"], now)
+    return star.dim_watering_histories(s["watering_histories"], star.dim_users(s["users"]), s["plants"])
 
 
 def dim_customize_watering_reminders(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """User-made reminder dimension."""
-    return star.dim_customize_watering_reminders(staged_source_table(spark, source_dir, "customize_watering_reminders", now))
+    s = stage(spark, source_dir, ["customize_watering_reminders"], now)
+    return star.dim_customize_watering_reminders(s["customize_watering_reminders"])
 
 
 def dim_plants(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Plant dimension."""
-    return star.dim_plants(staged_source_table(spark, source_dir, "plants", now),
-                           staged_source_table(spark, source_dir, "plant_categories", now))
+    s = stage(spark, source_dir, ["plants", "plant_categories"], now)
+    return star.dim_plants(s["plants"], s["plant_categories"])
 
 
 def dim_watering_reminders(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Watering advice dimension."""
-    return star.dim_watering_reminders(staged_source_table(spark, source_dir, "plant_reminders", now))
+    return star.dim_watering_reminders(stage(spark, source_dir, ["plant_reminders"], now)["plant_reminders"])
 
 
 def dim_plant_faqs(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """FAQ dimension."""
-    return star.dim_plant_faqs(staged_source_table(spark, source_dir, "plant_faqs", now))
+    return star.dim_plant_faqs(stage(spark, source_dir, ["plant_faqs"], now)["plant_faqs"])
 
 
 def dim_plant_instructions(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Care-step dimension."""
-    return star.dim_plant_instructions(staged_source_table(spark, source_dir, "plant_instructions", now),
-                                       staged_source_table(spark, source_dir, "plant_instruction_categories", now))
+    s = stage(spark, source_dir, ["plant_instructions", "plant_instruction_categories"], now)
+    return star.dim_plant_instructions(s["plant_instructions"], s["plant_instruction_categories"])
 
 
 def dim_plant_characteristics(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Plant size dimension."""
-    return star.dim_plant_characteristics(staged_source_table(spark, source_dir, "plant_characteristics", now))
+    s = stage(spark, source_dir, ["plant_characteristics"], now)
+    return star.dim_plant_characteristics(s["plant_characteristics"])
+
 
+ACTIVITY_SOURCES = ["users", "plants", "user_plants", "user_plant_histories", "watering_histories"]
 
-# Facts and their fan-out reports.
 
-def _activity_dims(spark, source_dir, now) -> tuple[DataFrame, DataFrame, DataFrame]:
-    users = _dim_users(spark, source_dir, now)
-    plants = staged_source_table(spark, source_dir, "plants", now)
-    return (
-        star.dim_my_plants(staged_source_table(spark, source_dir, "user_plants", now), users, plants),
-        star.dim_planting_histories(staged_source_table(spark, source_dir, "user_plant_histories", now), users),
-        star.dim_watering_histories(staged_source_table(spark, source_dir, "watering_histories", now), users, plants),
-    )
+def activity_dims(spark: SparkSession, source_dir: str, now=DEFAULT_NOW,
+                  lake_root: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The owned, planting and watering dimensions, written to the final layer and read back."""
+    root = lake_root or fresh_dir(spark, "lake")
+    s = stage(spark, source_dir, ACTIVITY_SOURCES, now, root)
+    users = star.dim_users(s["users"])
+    final = LayerFolder(spark, f"{root.rstrip('/')}/final")
+    built = {
+        "dim_my_plants": lambda: star.dim_my_plants(s["user_plants"], users, s["plants"]),
+        "dim_planting_histories": lambda: star.dim_planting_histories(s["user_plant_histories"], users),
+        "dim_watering_histories": lambda: star.dim_watering_histories(s["watering_histories"], users, s["plants"]),
+    }
+    run_parallel([(lambda n=n, b=b: final.write(n, b())) for n, b in built.items()])
+    return tuple(final.read(n) for n in built)
 
 
 def fact_user_activities(spark: SparkSession, source_dir: str, now=DEFAULT_NOW,
                          lake_root: str | None = None) -> DataFrame:
     """Activity fact, written to the final layer."""
+    root = lake_root or fresh_dir(spark, "lake")
     return _publish(spark, "final", "fact_user_activities",
-                    star.fact_user_activities(*_activity_dims(spark, source_dir, now)), lake_root)
+                    star.fact_user_activities(*activity_dims(spark, source_dir, now, root)), root)
 
 
 def activity_fanout_by_key(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Per user and plant name, the rows that meet in the activity fact."""
-    return star.activity_fanout_by_key(*_activity_dims(spark, source_dir, now))
+    return star.activity_fanout_by_key(*activity_dims(spark, source_dir, now))
 
 
 def owned_vs_planted(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Owned plants matched with planting events by user and plant name."""
-    my_plants, plantings, _ = _activity_dims(spark, source_dir, now)
+    my_plants, plantings, _ = activity_dims(spark, source_dir, now)
     return star.owned_vs_planted(my_plants, plantings)
 
 
 def activity_counts_approx(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Estimates of the activity fact's three distinct counts, without building the fact."""
-    my_plants, plantings, waterings = _activity_dims(spark, source_dir, now)
+    my_plants, plantings, waterings = activity_dims(spark, source_dir, now)
     return approx_distinct_counts({
         "watering_count": (waterings, "watering_history_id"),
         "planting_count": (plantings, "planting_history_id"),
@@ -344,26 +364,27 @@ def watering_distinct_counts_approx(spark: SparkSession, source_dir: str) -> Dat
     return approx_distinct_counts({"user_count": (df, "user_id"), "plant_count": (df, "plant_id")})
 
 
-def _plant_staged(spark, source_dir, now) -> dict[str, DataFrame]:
-    names = ["plants", "plant_categories", "plant_reminders", "plant_faqs", "plant_instructions",
-             "plant_instruction_categories", "plant_characteristics"]
-    return {n: staged_source_table(spark, source_dir, n, now) for n in names}
+PLANT_SOURCES = ["plants", "plant_categories", "plant_reminders", "plant_faqs", "plant_instructions",
+                 "plant_instruction_categories", "plant_characteristics"]
 
 
 def fact_plants_data(spark: SparkSession, source_dir: str, now=DEFAULT_NOW,
                      lake_root: str | None = None) -> DataFrame:
     """Plant fact, written to the final layer."""
-    s = _plant_staged(spark, source_dir, now)
+    root = lake_root or fresh_dir(spark, "lake")
+    s = stage(spark, source_dir, PLANT_SOURCES, now, root)
+    plants = _publish(spark, "final", "dim_plants", star.dim_plants(s["plants"], s["plant_categories"]), root)
     fact = star.fact_plants_data(
-        star.dim_plants(s["plants"], s["plant_categories"]), s["plant_reminders"], s["plant_faqs"],
+        plants, s["plant_reminders"], s["plant_faqs"],
         star.plant_instructions_with_sections(s["plant_instructions"], s["plant_instruction_categories"]),
         s["plant_characteristics"])
-    return _publish(spark, "final", "fact_plants_data", fact, lake_root)
+    return _publish(spark, "final", "fact_plants_data", fact, root)
 
 
 def plant_fanout_by_plant(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Per plant, its child counts and the plant-fact rows they yield."""
-    s = _plant_staged(spark, source_dir, now)
+    s = stage(spark, source_dir, ["plants", "plant_reminders", "plant_faqs", "plant_instructions",
+                                  "plant_characteristics"], now)
     return star.plant_fanout_by_plant(s["plants"], s["plant_reminders"], s["plant_faqs"],
                                       s["plant_instructions"], s["plant_characteristics"])
 

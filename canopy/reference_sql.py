@@ -23,7 +23,7 @@ NOW = f"TIMESTAMP '{DEFAULT_NOW}'"
 #: apostrophe, copyright (with and without ';'), quotation mark, apostrophe by number,
 #: middle dot, and the ampersand last.
 ENTITY_REPLACEMENTS = [
-    ("&nbsp;", " "),
+    ("&nbsp;", "\u00a0"),
     ("&#8211;", "–"),
     ("&#150;", "–"),
     ("&lt;", "<"),
