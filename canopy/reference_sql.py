@@ -150,23 +150,32 @@ def coerce(rel: Rel) -> Rel:
     return rel.select(out)
 
 
-def raw(name: str) -> Rel:
-    return coerce(cleanse(source(name), exempt=("last_watered_at",)))
+def raw(name: str | Rel) -> Rel:
+    """RAW of a source table (by name) or of any relation."""
+    rel = source(name) if isinstance(name, str) else name
+    return coerce(cleanse(rel, exempt=("last_watered_at",)))
 
 
-def staged(name: str) -> Rel:
+def staged(name: str | Rel) -> Rel:
+    """STAGED of a source table (by name) or of any relation."""
     r = raw(name)
     emptied = r.select([(f"nullif({ident(n)}, '')" if t == "string" else ident(n), n, t) for n, t in r.columns])
     return cleanse(emptied, exempt=("last_watered_at",))
 
 
+def count_sql(label: str, sql: str) -> str:
+    return f"SELECT {lit(label)} AS table_name, count(*) AS \"rows\" FROM ({sql})"
+
+
 def table_sql(name: str, rel: Rel) -> str:
     return f"{ident(name)} AS ({rel.sql})"
 
 
-def with_staged(names: list[str], body: str) -> str:
-    ctes = ", ".join(f"{ident('s_' + n)} AS ({staged(n).sql})" for n in names)
-    return f"WITH {ctes} {body}"
+def with_staged(names: list[str], body: str, extra: dict[str, Rel] | None = None) -> str:
+    """``WITH s_<name> AS (STAGED(name)), ... body``; ``extra`` adds staged relations by name."""
+    parts = [f"{ident('s_' + n)} AS ({staged(n).sql})" for n in names]
+    parts += [f"{ident('s_' + n)} AS ({staged(rel).sql})" for n, rel in (extra or {}).items()]
+    return f"WITH {', '.join(parts)} {body}"
 
 
 def cols(names) -> str:
