@@ -237,7 +237,7 @@ def staged_plant_instructions(spark: SparkSession, source_dir: str, now=DEFAULT_
 # the builders stay small. Facts also read their dimensions back from the final layer.
 
 def stage(spark: SparkSession, source_dir: str, names, now=DEFAULT_NOW,
-          lake_root: str | None = None, parallelism: int = 4) -> dict[str, DataFrame]:
+          lake_root: str | None = None, parallelism: int = 8) -> dict[str, DataFrame]:
     """Write STAGED(t) of the named source tables to the lake; return the written tables."""
     root = lake_root or fresh_dir(spark, "lake")
     layer = LayerFolder(spark, f"{root.rstrip('/')}/staged")

@@ -110,6 +110,20 @@ def _grid(left_n: Column, right_n: Column, pairs_per_task: int) -> tuple[Column,
     return p, q
 
 
+#: Most hot keys whose split plan is broadcast to every task. The plan has one small row
+#: per hot key; beyond this many, it is joined by a shuffle instead.
+MAX_BROADCAST_HOT_KEYS = 1_000_000
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and read it from there.
+
+    Used for per-key counts that several later steps read: they are computed once, the
+    later plans stay short, and a lost executor does not recompute them.
+    """
+    return df.checkpoint(eager=True)
+
+
 def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
                  counts: DataFrame | None = None, left_rows: str = "__left_rows",
                  right_rows: str = "__right_rows",
@@ -117,27 +131,43 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     """Null-safe inner join emitting every (left, right) pair per key, hot keys split.
 
     ``left`` and ``right`` share the key names and no other names. ``counts`` may give
-    the rows per key of each side (columns ``keys``, ``left_rows``, ``right_rows``) when
-    the caller already has them; otherwise they are aggregated here. Output: the keys,
-    the left columns, then the right columns.
+    the rows per key of each side (columns ``keys``, ``left_rows``, ``right_rows``),
+    ideally materialized, when the caller already has them; otherwise they are
+    aggregated and materialized here. Output: the keys, the left columns, then the right
+    columns.
+
+    The keys whose product exceeds ``pairs_per_task`` are counted first (a small action
+    on the counts). With none, this is a plain sort-merge join. Otherwise their split
+    plan is broadcast when at most :data:`MAX_BROADCAST_HOT_KEYS` keys are hot, and
+    joined by a shuffle beyond that.
     """
     keys = _as_list(keys)
     if counts is None:
         lc = key_counts(left, keys, left_rows)
         rc = key_counts(right, keys, right_rows).select(
             *[qcol(k).alias(f"__rc_key{i}") for i, k in enumerate(keys)], right_rows)
-        counts = lc.join(rc, null_safe_condition(keys, [f"__rc_key{i}" for i in range(len(keys))]),
-                         "inner").select(*[qcol(k) for k in keys], left_rows, right_rows)
+        counts = materialize(
+            lc.join(rc, null_safe_condition(keys, [f"__rc_key{i}" for i in range(len(keys))]), "inner")
+            .select(*[qcol(k) for k in keys], left_rows, right_rows))
     p, q = _grid(F.col(left_rows), F.col(right_rows), pairs_per_task)
     g_keys = [f"__grid_key{i}" for i in range(len(keys))]
     grid = (counts.select(*[qcol(k).alias(g) for k, g in zip(keys, g_keys)], p.alias("__p"), q.alias("__q"))
             .where(F.col("__p") * F.col("__q") > 1))
+    hot_keys = grid.count()
 
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
+    r_keys = [f"__right_key{i}" for i in range(len(keys))]
+
+    if hot_keys == 0:
+        r = right.select(*[qcol(k).alias(a) for k, a in zip(keys, r_keys)], *[qcol(c) for c in right_cols])
+        joined = left.join(r, null_safe_condition(keys, r_keys), "inner")
+        return joined.select(*[qcol(c) for c in [*keys, *left_cols, *right_cols]])
+
+    plan = F.broadcast(grid) if hot_keys <= MAX_BROADCAST_HOT_KEYS else grid
 
     def tag(side: DataFrame, own: str, other: str) -> DataFrame:
-        with_grid = side.join(grid, null_safe_condition(keys, g_keys), "left").select(
+        with_grid = side.join(plan, null_safe_condition(keys, g_keys), "left").select(
             *[qcol(c) for c in side.columns],
             F.coalesce(F.col("__p"), F.lit(1)).alias("__p"),
             F.coalesce(F.col("__q"), F.lit(1)).alias("__q"),
@@ -152,7 +182,6 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
 
     lt = tag(left, "__i", "__j")
     rt = tag(right, "__j", "__i")
-    r_keys = [f"__right_key{i}" for i in range(len(keys))]
     rt = rt.select(*[qcol(k).alias(a) for k, a in zip(keys, r_keys)], *[qcol(c) for c in right_cols],
                    F.col("__i").alias("__ri"), F.col("__j").alias("__rj"))
     cond = null_safe_condition(keys, r_keys) & (F.col("__i") == F.col("__ri")) & (F.col("__j") == F.col("__rj"))
@@ -187,8 +216,7 @@ def outer_product(sides: Sequence[DataFrame], keys: str | Sequence[str], counts:
     """
     keys = _as_list(keys)
     names = list(count_names or [f"__n{i}" for i in range(len(sides))])
-    if counts is None:
-        counts = side_counts(sides, keys, names)
+    counts = materialize(counts if counts is not None else side_counts(sides, keys, names))
 
     filled = []
     for side, n in zip(sides, names):
@@ -209,8 +237,7 @@ def inner_product(sides: Sequence[DataFrame], keys: str | Sequence[str], counts:
     """
     keys = _as_list(keys)
     names = list(count_names or [f"__n{i}" for i in range(len(sides))])
-    if counts is None:
-        counts = side_counts(sides, keys, names)
+    counts = materialize(counts if counts is not None else side_counts(sides, keys, names))
     present = reduce(lambda a, b: a & b, [F.col(n) > 0 for n in names])
     return _chain(list(sides), keys, counts.where(present), names, floor=0, pairs_per_task=pairs_per_task)
 

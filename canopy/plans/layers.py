@@ -39,7 +39,7 @@ def staged_name(name: str) -> str:
 
 
 def database_snapshot(spark: SparkSession, source, raw_folder: str, now=None,
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = 8) -> DataFrame:
     """Write RAW(t) for every table the source lists; report ``table_name, rows`` per table.
 
     ``source`` is any table set with ``names()`` and ``read(name)`` (a Parquet folder, a
@@ -52,7 +52,7 @@ def database_snapshot(spark: SparkSession, source, raw_folder: str, now=None,
 
 
 def stage_tables(spark: SparkSession, raw_folder: str, staged_folder: str, now=None,
-                 names: Iterable[str] | None = None, parallelism: int = 4) -> DataFrame:
+                 names: Iterable[str] | None = None, parallelism: int = 8) -> DataFrame:
     """Write STAGED(t) as ``dim_<t>`` for every raw table; report staged names and rows."""
     raw = LayerFolder(spark, raw_folder)
     staged = LayerFolder(spark, staged_folder)

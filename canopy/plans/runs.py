@@ -12,7 +12,7 @@ T = TypeVar("T")
 log = logging.getLogger(__name__)
 
 
-def run_parallel(tasks: Sequence[Callable[[], T]], parallelism: int = 4) -> list[T]:
+def run_parallel(tasks: Sequence[Callable[[], T]], parallelism: int = 8) -> list[T]:
     """Run independent Spark actions from a few driver threads.
 
     Spark schedules jobs of several threads at once, so many small table writes keep the

@@ -222,7 +222,7 @@ def _staged_or_empty(spark: SparkSession, staged: LayerFolder, name: str) -> Dat
 
 
 def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str,
-                      pairs_per_task: int = DEFAULT_PAIRS_PER_TASK, parallelism: int = 4) -> DataFrame:
+                      pairs_per_task: int = DEFAULT_PAIRS_PER_TASK, parallelism: int = 8) -> DataFrame:
     """Write the 13 warehouse tables from the staged layer; report ``table_name, rows``.
 
     Dimensions are written first, side by side; the facts then read the written
