@@ -40,7 +40,8 @@ def build_session(
       (one account holds a large share of all waterings) are split at run time and
       small lookup sides are broadcast only after their real size is measured.
     * RocksDB state for streaming deduplication, whose state grows with the stream.
-    * A checkpoint folder only when the cluster names none (tests, a laptop).
+    * A checkpoint folder only when the cluster names none (tests, a laptop); checkpoint
+      files Spark wrote are removed once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -54,6 +55,7 @@ def build_session(
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
