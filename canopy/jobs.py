@@ -20,7 +20,8 @@ from canopy.operators.joins import left_lookup_join as lookup_join
 from canopy.operators.profile import profile_table as profile
 from canopy.plans import star
 from canopy.plans.layers import raw_table, staged_name, staged_table
-from canopy.plans.reports import duplicate_report, profile_tables
+from canopy.plans.reports import daily_watering_activity as daily_activity
+from canopy.plans.reports import duplicate_report, plant_popularity as popularity, profile_tables
 from canopy.plans.runs import run_parallel
 from canopy.schemas import APP_TABLES
 from canopy.session import DEFAULT_NOW, fresh_dir
@@ -348,6 +349,16 @@ def owned_vs_planted(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> D
     return star.owned_vs_planted(my_plants, plantings)
 
 
+def plant_popularity(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Per normalised plant name, how often it is owned, planted and watered."""
+    return popularity(*activity_dims(spark, source_dir, now))
+
+
+def daily_watering_activity(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Per day, waterings and the distinct users and plants behind them."""
+    return daily_activity(stage(spark, source_dir, ["watering_histories"], now)["watering_histories"])
+
+
 def activity_counts_approx(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Estimates of the activity fact's three distinct counts, without building the fact."""
     my_plants, plantings, waterings = activity_dims(spark, source_dir, now)

@@ -399,3 +399,16 @@ PLANT_FANOUT_BY_PLANT_SQL = with_staged(
 INNER_FANOUT_JOIN_SQL = (
     "SELECT r.plant_id, r.id AS watering_reminders_id, q.id AS plant_faqs_id FROM plant_reminders r "
     "JOIN plant_faqs q ON r.plant_id IS NOT DISTINCT FROM q.plant_id")
+
+PLANT_POPULARITY_SQL = _activity(
+    ", k AS (SELECT plant_name, 1 AS o, 0 AS p, 0 AS w FROM a UNION ALL SELECT plant_name, 0, 1, 0 FROM b "
+    "UNION ALL SELECT plant_name, 0, 0, 1 FROM c) "
+    "SELECT plant_name, sum(o)::BIGINT AS owned, sum(p)::BIGINT AS planted, sum(w)::BIGINT AS watered "
+    "FROM k GROUP BY plant_name")
+
+DAILY_WATERING_ACTIVITY_SQL = with_staged(
+    ["watering_histories"],
+    "SELECT CAST(created_at AS DATE) AS day, count(*) AS waterings, "
+    "count(DISTINCT CASE WHEN user_id <> 0 THEN user_id END) AS users, "
+    "count(DISTINCT CASE WHEN plant_id <> 0 THEN plant_id END) AS plants "
+    f"FROM {_s('watering_histories')} GROUP BY CAST(created_at AS DATE)")
