@@ -22,7 +22,7 @@ from canopy.plans import star
 from canopy.plans.layers import raw_table, staged_name, staged_table
 from canopy.plans.reports import daily_watering_activity as daily_activity
 from canopy.plans.reports import duplicate_report, plant_popularity as popularity, profile_tables
-from canopy.plans.runs import run_parallel
+from canopy.runs import run_parallel
 from canopy.schemas import APP_TABLES
 from canopy.session import DEFAULT_NOW, fresh_dir
 from canopy.sinks.warehouse import conform_load_schema as conform

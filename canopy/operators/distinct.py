@@ -44,11 +44,11 @@ def approx_distinct_counts(sources: Mapping[str, tuple[DataFrame, str]], rsd: fl
     """
     items = list(sources.items())
 
-    def estimate(frame: DataFrame, col: str):
+    def estimate(col: str):
         return F.approx_count_distinct(qcol(col), rsd).cast("double")
 
     first_name, (first_df, first_col) = items[0]
-    row = first_df.agg(estimate(first_df, first_col).alias(first_name))
+    row = first_df.agg(estimate(first_col).alias(first_name))
     return row.withColumns({
-        name: frame.select(estimate(frame, col)).scalar() for name, (frame, col) in items[1:]
+        name: frame.select(estimate(col)).scalar() for name, (frame, col) in items[1:]
     })

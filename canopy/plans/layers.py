@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from canopy.operators.cleanse import cleanse_table, coerce_types, empty_strings_to_null, fill_nulls_by_type
-from canopy.plans.runs import run_parallel
+from canopy.runs import run_parallel
 from canopy.sources.csv import row_counts
 from canopy.sources.tables import LayerFolder
 

@@ -19,7 +19,7 @@ from canopy.operators.cleanse import fill_fact_sentinel, truncate_floats
 from canopy.operators.columns import drop_columns, project_columns, rename_columns
 from canopy.operators.joins import DEFAULT_PAIRS_PER_TASK, inner_product, left_lookup_join, outer_product, side_counts
 from canopy.plans.layers import staged_name
-from canopy.plans.runs import run_parallel
+from canopy.runs import run_parallel
 from canopy.schemas import OUTPUT_COLUMNS, WAREHOUSE_TABLES, source_schema
 from canopy.sources.csv import row_counts
 from canopy.sources.tables import LayerFolder

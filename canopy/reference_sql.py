@@ -87,9 +87,6 @@ class Rel:
         self.sql = sql
         self.columns = columns
 
-    def names(self) -> list[str]:
-        return [n for n, _ in self.columns]
-
     def select(self, exprs: list[tuple[str, str, str]], distinct: bool = False) -> Rel:
         """``exprs`` are (expression, name, type)."""
         body = ", ".join(f"{e} AS {ident(n)}" for e, n, _ in exprs)
@@ -167,10 +164,6 @@ def count_sql(label: str, sql: str) -> str:
     return f"SELECT {lit(label)} AS table_name, count(*) AS \"rows\" FROM ({sql})"
 
 
-def table_sql(name: str, rel: Rel) -> str:
-    return f"{ident(name)} AS ({rel.sql})"
-
-
 def with_staged(names: list[str], body: str, extra: dict[str, Rel] | None = None) -> str:
     """``WITH s_<name> AS (STAGED(name)), ... body``; ``extra`` adds staged relations by name."""
     parts = [f"{ident('s_' + n)} AS ({staged(n).sql})" for n in names]
