@@ -83,6 +83,7 @@ def test_plant_fanout_law(spark):
 
 
 def test_dim_users_drop_list(spark):
+    # Made-up account: the hash, code and token are placeholders, not real credentials.
     users = spark.createDataFrame([(1, "Ann", "a@x", "hash", 1, "0123", "-", T, T, "tok")],
                                   "id bigint, name string, email string, password string, is_active bigint, otp string, "
                                   "url_image string, created_at timestamp_ntz, updated_at timestamp_ntz, fcm_token string")
