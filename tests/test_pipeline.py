@@ -64,3 +64,48 @@ def test_snapshot_of_empty_table(spark, sf0001):
     lake = fresh_dir(spark, "lake")
     raw = report(database_snapshot(spark, ParquetFolder(spark, folder), f"{lake}/raw"))
     assert raw["fertilizers"] == 0
+
+
+def test_retry_runs_a_failed_step_once_more():
+    from canopy.runs import run_parallel, with_retry
+
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("first attempt fails")
+        return "done"
+
+    assert with_retry(flaky, "flaky") == "done"
+    assert len(calls) == 2
+    calls.clear()
+
+    def broken():
+        calls.append(1)
+        raise RuntimeError("always fails")
+
+    try:
+        with_retry(broken, "broken")
+    except RuntimeError:
+        pass
+    assert len(calls) == 2
+    assert run_parallel([lambda i=i: i * i for i in range(5)], 3) == [0, 1, 4, 9, 16]
+
+
+def test_restart_after_a_stop_matches_a_clean_run(spark, sf0001):
+    source = ParquetFolder(spark, app_db(spark, sf0001))
+    now = "2024-07-01 00:00:00"
+    clean_lake, stopped_lake = fresh_dir(spark, "lake"), fresh_dir(spark, "lake")
+    clean = Warehouse(spark, root=f"{clean_lake}/warehouse")
+    refresh_warehouse(spark, source, clean_lake, clean, now)
+    # A run stopped after its snapshot and part of its staging, then started again.
+    partial = run_folder(stopped_lake, now)
+    database_snapshot(spark, source, f"{partial}/raw", now)
+    stage_tables(spark, f"{partial}/raw", f"{partial}/staged", now, names=["users", "plants"])
+    resumed = Warehouse(spark, root=f"{stopped_lake}/warehouse")
+    report = refresh_warehouse(spark, source, stopped_lake, resumed, now)
+    for name in WAREHOUSE_TABLES:
+        assert sorted(map(tuple, resumed.read(name).collect()), key=str) == sorted(
+            map(tuple, clean.read(name).collect()), key=str), name
+    assert {r.table_name for r in report.collect()} == set(WAREHOUSE_TABLES)
