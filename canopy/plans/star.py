@@ -225,9 +225,10 @@ def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str
                       pairs_per_task: int = DEFAULT_PAIRS_PER_TASK, parallelism: int = 8) -> DataFrame:
     """Write the 13 warehouse tables from the staged layer; report ``table_name, rows``.
 
-    Dimensions are written first, side by side; the facts then read the written
-    dimensions back instead of recomputing them. A staged table that is missing (this
-    snapshot may have no admins) gives an empty output with the declared columns.
+    Tables are written side by side; each fact starts once its own dimensions are
+    written and reads them back instead of recomputing them. A staged table that is
+    missing (this snapshot may have no admins) gives an empty output with the declared
+    columns.
     """
     staged = LayerFolder(spark, staged_folder)
     final = LayerFolder(spark, final_folder)
@@ -236,33 +237,43 @@ def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str
         return _staged_or_empty(spark, staged, name)
 
     users = dim_users(s("users"))
-    dims = {
+
+    def write(name: str, build) -> None:
+        final.write(name, build())
+
+    def activity_branch() -> None:
+        run_parallel([
+            lambda: write("dim_my_plants", lambda: dim_my_plants(s("user_plants"), users, s("plants"))),
+            lambda: write("dim_planting_histories",
+                          lambda: dim_planting_histories(s("user_plant_histories"), users)),
+            lambda: write("dim_watering_histories",
+                          lambda: dim_watering_histories(s("watering_histories"), users, s("plants"))),
+        ], 3)
+        write("fact_user_activities", lambda: fact_user_activities(
+            final.read("dim_my_plants"), final.read("dim_planting_histories"),
+            final.read("dim_watering_histories"), pairs_per_task))
+
+    def plant_branch() -> None:
+        write("dim_plants", lambda: dim_plants(s("plants"), s("plant_categories")))
+        write("fact_plants_data", lambda: fact_plants_data(
+            final.read("dim_plants"), s("plant_reminders"), s("plant_faqs"),
+            plant_instructions_with_sections(s("plant_instructions"), s("plant_instruction_categories")),
+            s("plant_characteristics"), pairs_per_task))
+
+    others = {
         "dim_admins": lambda: dim_admins(s("admins")),
         "dim_users": lambda: users,
-        "dim_my_plants": lambda: dim_my_plants(s("user_plants"), users, s("plants")),
-        "dim_planting_histories": lambda: dim_planting_histories(s("user_plant_histories"), users),
-        "dim_watering_histories": lambda: dim_watering_histories(s("watering_histories"), users, s("plants")),
         "dim_customize_watering_reminders": lambda: dim_customize_watering_reminders(
             s("customize_watering_reminders")),
-        "dim_plants": lambda: dim_plants(s("plants"), s("plant_categories")),
         "dim_watering_reminders": lambda: dim_watering_reminders(s("plant_reminders")),
         "dim_plant_faqs": lambda: dim_plant_faqs(s("plant_faqs")),
         "dim_plant_instructions": lambda: dim_plant_instructions(s("plant_instructions"),
                                                                  s("plant_instruction_categories")),
         "dim_plant_characteristics": lambda: dim_plant_characteristics(s("plant_characteristics")),
     }
-    run_parallel([(lambda n=n, b=b: final.write(n, b())) for n, b in dims.items()], parallelism)
-
-    facts = {
-        "fact_user_activities": lambda: fact_user_activities(
-            final.read("dim_my_plants"), final.read("dim_planting_histories"),
-            final.read("dim_watering_histories"), pairs_per_task),
-        "fact_plants_data": lambda: fact_plants_data(
-            final.read("dim_plants"), s("plant_reminders"), s("plant_faqs"),
-            plant_instructions_with_sections(s("plant_instructions"), s("plant_instruction_categories")),
-            s("plant_characteristics"), pairs_per_task),
-    }
-    run_parallel([(lambda n=n, b=b: final.write(n, b())) for n, b in facts.items()], parallelism)
+    # Each fact waits only for its own dimensions, which it reads back once written.
+    run_parallel([activity_branch, plant_branch, *[(lambda n=n, b=b: write(n, b)) for n, b in others.items()]],
+                 parallelism)
     return row_counts({n: final.read(n) for n in WAREHOUSE_TABLES})
 
 

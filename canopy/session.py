@@ -40,6 +40,8 @@ def build_session(
       (one account holds a large share of all waterings) are split at run time and
       small lookup sides are broadcast only after their real size is measured.
     * RocksDB state for streaming deduplication, whose state grows with the stream.
+    * Arrow batches of at most 2,000 values for the entity decoder, so batches of long
+      article texts stay small in the Python workers.
     * A checkpoint folder only when the cluster names none (tests, a laptop); checkpoint
       files Spark wrote are removed once nothing refers to them.
     """
@@ -52,6 +54,7 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
