@@ -19,7 +19,7 @@ from canopy.operators.distinct import approx_distinct_counts, attach_distinct_co
 from canopy.operators.joins import left_lookup_join as lookup_join
 from canopy.operators.profile import profile_table as profile
 from canopy.plans import star
-from canopy.plans.layers import raw_table, staged_name, staged_table
+from canopy.plans.layers import raw_table, staged_from_source, staged_name
 from canopy.plans.reports import daily_watering_activity as daily_activity
 from canopy.plans.reports import duplicate_report, plant_popularity as popularity, profile_tables
 from canopy.runs import run_parallel
@@ -37,8 +37,8 @@ def _src(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def staged_source_table(spark: SparkSession, source_dir: str, name: str, now=DEFAULT_NOW) -> DataFrame:
-    """STAGED(t) of one source table, derived on the fly."""
-    return staged_table(raw_table(_src(spark, source_dir, name), now), now)
+    """STAGED(t) of one source table, derived on the fly with one deduplication."""
+    return staged_from_source(_src(spark, source_dir, name), now)
 
 
 def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame, lake_root: str | None) -> DataFrame:

@@ -13,7 +13,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from canopy.operators.cleanse import cleanse_table, coerce_types, empty_strings_to_null, fill_nulls_by_type
+from canopy.operators.cleanse import (
+    clean_text_columns,
+    cleanse_table,
+    coerce_types,
+    drop_duplicate_rows,
+    empty_strings_to_null,
+    fill_nulls_by_type,
+)
 from canopy.runs import run_parallel
 from canopy.sources.csv import row_counts
 from canopy.sources.tables import LayerFolder
@@ -48,6 +55,24 @@ def staged_table(raw: DataFrame, now=None) -> DataFrame:
     return cleanse_table(empty_strings_to_null(raw), now, exempt=NEVER_FILLED)
 
 
+def staged_rows(df: DataFrame, now=None) -> DataFrame:
+    """The row-wise part of STAGED(source): both cleansing passes and the type repair, no deduplication."""
+    once = clean_text_columns(fill_nulls_by_type(df, now, exempt=NEVER_FILLED))
+    coerced = coerce_types(once, now)
+    return clean_text_columns(fill_nulls_by_type(empty_strings_to_null(coerced), now, exempt=NEVER_FILLED))
+
+
+def staged_from_source(df: DataFrame, now=None) -> DataFrame:
+    """STAGED(t) straight from a source table, with one deduplication instead of two.
+
+    Every step between the two deduplications of RAW and STAGED maps rows one by one,
+    and dropping repeats, mapping, then dropping repeats again keeps the same rows as
+    mapping and dropping repeats once. So one shuffle gives the staged table when the raw
+    layer itself is not wanted.
+    """
+    return drop_duplicate_rows(staged_rows(df, now))
+
+
 def staged_name(name: str) -> str:
     return STAGED_PREFIX + name
 

@@ -109,3 +109,17 @@ def test_restart_after_a_stop_matches_a_clean_run(spark, sf0001):
         assert sorted(map(tuple, resumed.read(name).collect()), key=str) == sorted(
             map(tuple, clean.read(name).collect()), key=str), name
     assert {r.table_name for r in report.collect()} == set(WAREHOUSE_TABLES)
+
+
+def test_staged_from_source_equals_staging_the_raw_table(spark, data_dir):
+    import os
+
+    from canopy.plans import raw_table, staged_table
+    from canopy.plans.layers import staged_from_source
+
+    odd = f"{data_dir}/odd" if os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/sf0.001"
+    for name in APP_TABLES:
+        source = spark.read.parquet(f"{odd}/{name}.parquet")
+        one_pass = sorted(map(tuple, staged_from_source(source).collect()), key=str)
+        two_pass = sorted(map(tuple, staged_table(raw_table(source)).collect()), key=str)
+        assert one_pass == two_pass, name
