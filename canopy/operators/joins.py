@@ -21,6 +21,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from canopy.operators.cleanse import qcol
 
@@ -153,7 +154,8 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     g_keys = [f"__grid_key{i}" for i in range(len(keys))]
     grid = (counts.select(*[qcol(k).alias(g) for k, g in zip(keys, g_keys)], p.alias("__p"), q.alias("__q"))
             .where(F.col("__p") * F.col("__q") > 1))
-    hot_keys = grid.count()
+    hot = grid.agg(F.count(F.lit(1)).alias("keys"), F.sum(F.col("__p") * F.col("__q")).alias("cells")).first()
+    hot_keys, cells = hot["keys"], hot["cells"] or 0
 
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
@@ -165,8 +167,9 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
         return joined.select(*[qcol(c) for c in [*keys, *left_cols, *right_cols]])
 
     plan = F.broadcast(grid) if hot_keys <= MAX_BROADCAST_HOT_KEYS else grid
+    key_types = {f.name: f.dataType for f in left.schema.fields}
 
-    def tag(side: DataFrame, own: str, other: str) -> DataFrame:
+    def tag(side: DataFrame, own: str, other: str, prefix: str) -> DataFrame:
         with_grid = side.join(plan, null_safe_condition(keys, g_keys), "left").select(
             *[qcol(c) for c in side.columns],
             F.coalesce(F.col("__p"), F.lit(1)).alias("__p"),
@@ -174,21 +177,42 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
         )
         own_n, other_n = ("__p", "__q") if own == "__i" else ("__q", "__p")
         row_hash = F.xxhash64(*[qcol(c) for c in side.columns])
+        # Null-safe keys as plain columns (value with nulls replaced, plus a null flag), so
+        # that the join can use the explicit partitioning below as it is.
+        flat = [(_non_null(qcol(k), key_types[k]).alias(f"{prefix}k{i}"), qcol(k).isNull().alias(f"{prefix}n{i}"))
+                for i, k in enumerate(keys)]
         return with_grid.select(
             *[qcol(c) for c in side.columns],
-            F.pmod(row_hash, F.col(own_n)).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_n) - 1)).alias(other),
+            *[c for pair in flat for c in pair],
+            F.pmod(row_hash, F.col(own_n)).alias(f"{prefix}{own}"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_n) - 1)).alias(f"{prefix}{other}"),
         )
 
-    lt = tag(left, "__i", "__j")
-    rt = tag(right, "__j", "__i")
-    rt = rt.select(*[qcol(k).alias(a) for k, a in zip(keys, r_keys)], *[qcol(c) for c in right_cols],
-                   F.col("__i").alias("__ri"), F.col("__j").alias("__rj"))
-    cond = null_safe_condition(keys, r_keys) & (F.col("__i") == F.col("__ri")) & (F.col("__j") == F.col("__rj"))
+    def part_cols(prefix: str) -> list[str]:
+        return [c for i in range(len(keys)) for c in (f"{prefix}k{i}", f"{prefix}n{i}")] + [f"{prefix}__i",
+                                                                                          f"{prefix}__j"]
+
+    # An explicit partition count: adaptive execution sizes partitions by input bytes and
+    # would merge a hot key's cells back into one task when its rows are few but its
+    # product is large; a shuffle with a given count is left as it is.
+    parts = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(cells))
+    lt = tag(left, "__i", "__j", "__l").repartition(parts, *part_cols("__l"))
+    rt = tag(right, "__j", "__i", "__r")
+    rt = rt.select(*[qcol(c) for c in right_cols], *part_cols("__r")).repartition(parts, *part_cols("__r"))
+    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(part_cols("__l"), part_cols("__r"))])
     joined = lt.join(rt, cond, "inner")
     return joined.select(*[qcol(c) for c in [*keys, *left_cols, *right_cols]])
 
 
+def _non_null(c: Column, data_type) -> Column:
+    """``c`` with nulls replaced by a fixed value of its type (the null flag tells them apart)."""
+    if isinstance(data_type, StringType):
+        return F.coalesce(c, F.lit(""))
+    if isinstance(data_type, NumericType):
+        return F.coalesce(c, F.lit(0).cast(data_type))
+    return F.coalesce(c.cast("string"), F.lit(""))
+
+
 def side_counts(sides: Sequence[DataFrame], keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Rows per key on each side, in one aggregation over the union of the sides' keys.
 

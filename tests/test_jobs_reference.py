@@ -38,7 +38,7 @@ def test_facts_with_hot_keys_split_match_reference_sql(spark, sf001):
     from canopy.plans import star
 
     my_plants, plantings, waterings = jobs.activity_dims(spark, sf001)
-    fact = star.fact_user_activities(my_plants, plantings, waterings, pairs_per_task=3)
+    fact = star.fact_user_activities(my_plants, plantings, waterings, pairs_per_task=25)
     _, expected = duckdb_rows(sf001, reference_sql.FACT_USER_ACTIVITIES_SQL)
     assert diff([tuple(r) for r in fact.collect()], expected) == ""
 

@@ -153,3 +153,19 @@ def test_attach_distinct_counts(spark):
     out = attach_distinct_counts(df, {"users": "u", "plants": "p"})
     assert sorted(rows(out), key=str) == sorted([(1, 5, 2, 1), (1, None, 2, 1), (2, 5, 2, 1), (2, 5, 2, 1)], key=str)
     assert "CartesianProduct" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_key_product_is_spread_over_tasks(spark):
+    # Made-up skew: one key holds most rows on both sides; its 2,000 x 500 pairs must not
+    # all be built by one task.
+    left = spark.range(2000).select(F.lit("hot").alias("k"), F.col("id").alias("a")).unionByName(
+        spark.range(50).select(F.concat(F.lit("cold"), F.col("id").cast("string")).alias("k"), F.col("id").alias("a")))
+    right = spark.range(500).select(F.lit("hot").alias("k"), (F.col("id") + 10_000).alias("b")).unionByName(
+        spark.range(50).select(F.concat(F.lit("cold"), F.col("id").cast("string")).alias("k"), F.col("id").alias("b")))
+    out = product_join(left, right, ["k"], pairs_per_task=50_000)
+    hot = out.where(F.col("k") == "hot")
+    tasks = hot.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in tasks) == 2000 * 500
+    assert len(tasks) >= 4
+    assert max(r["count"] for r in tasks) < 2000 * 500 / 2
+    assert out.where(F.col("k") != "hot").count() == 50
