@@ -123,3 +123,22 @@ def test_staged_from_source_equals_staging_the_raw_table(spark, data_dir):
         one_pass = sorted(map(tuple, staged_from_source(source).collect()), key=str)
         two_pass = sorted(map(tuple, staged_table(raw_table(source)).collect()), key=str)
         assert one_pass == two_pass, name
+
+
+def test_staging_keeps_declared_types_and_text_words(spark):
+    import datetime as dt
+
+    from canopy.plans import raw_table, staged_table
+
+    # Made-up users: the code and text values only exercise staging.
+    users = spark.createDataFrame(
+        [(1, "", "0123", None, None), (2, "NA", None, None, None), (3, "null", "0007", None, None)],
+        "id bigint, name string, otp string, last_watered_at timestamp_ntz, created_at timestamp_ntz")
+    raw = {r.id: r for r in raw_table(users).collect()}
+    assert raw[1].name == "" and raw[1].otp == "0123"
+    staged = {r.id: r for r in staged_table(raw_table(users)).collect()}
+    assert staged[1].name == "-"
+    assert staged[2].name == "NA" and staged[3].name == "null"
+    assert staged[1].otp == "0123" and staged[2].otp == "-" and staged[3].otp == "0007"
+    assert all(r.last_watered_at is None for r in staged.values())
+    assert all(r.created_at == dt.datetime(2024, 7, 1) for r in staged.values())
