@@ -105,8 +105,8 @@ def _grid(left_n: Column, right_n: Column, pairs_per_task: int) -> tuple[Column,
     the sides' sizes so that the copies made (``left_n * q + right_n * p``) stay small.
     """
     ln, rn = left_n.cast("double"), right_n.cast("double")
-    tasks = F.greatest(F.ceil(ln * rn / F.lit(float(pairs_per_task))), F.lit(1))
-    q = F.least(F.greatest(F.round(F.sqrt(tasks * rn / ln)), F.lit(1.0)), rn).cast("bigint")
+    tasks = F.greatest(F.ceil(ln * rn / F.lit(float(pairs_per_task))), F.lit(1)).cast("double")
+    q = F.least(F.greatest(F.round(F.sqrt(tasks * rn / ln)), F.lit(1.0)), rn, tasks).cast("bigint")
     p = F.least(F.greatest(F.ceil(tasks / q), F.lit(1)), ln).cast("bigint")
     return p, q
 

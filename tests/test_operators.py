@@ -169,3 +169,19 @@ def test_hot_key_product_is_spread_over_tasks(spark):
     assert len(tasks) >= 4
     assert max(r["count"] for r in tasks) < 2000 * 500 / 2
     assert out.where(F.col("k") != "hot").count() == 50
+
+
+def test_grid_splits_only_keys_that_need_it(spark):
+    from canopy.operators.joins import _grid
+
+    cases = [(1, 1), (1, 1000), (1000, 1), (300, 40), (2000, 500), (10, 10)]
+    df = spark.createDataFrame(cases, "l bigint, r bigint")
+    p, q = _grid(F.col("l"), F.col("r"), 500)
+    got = {(r.l, r.r): (r.p, r.q) for r in df.select("l", "r", p.alias("p"), q.alias("q")).collect()}
+    assert got[(1, 1)] == (1, 1)
+    assert got[(10, 10)] == (1, 1)
+    assert got[(1, 1000)] == (1, 2)
+    assert got[(1000, 1)] == (2, 1)
+    for (l, r), (pp, qq) in got.items():
+        assert 1 <= pp <= l and 1 <= qq <= r
+        assert pp * qq * 500 >= l * r or (pp == l and qq == r)
