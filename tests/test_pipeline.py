@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from canopy.plans import build_star_schema, database_snapshot, refresh_warehouse, run_folder, stage_tables
+import datetime as dt
+import os
+
+from canopy import jobs
+from canopy.plans import (
+    build_star_schema,
+    database_snapshot,
+    raw_table,
+    refresh_warehouse,
+    run_folder,
+    stage_tables,
+    staged_table,
+)
+from canopy.plans.layers import staged_from_source
+from canopy.runs import run_parallel, with_retry
 from canopy.schemas import APP_TABLES, OUTPUT_COLUMNS, WAREHOUSE_TABLES
 from canopy.session import fresh_dir
 from canopy.sinks import Warehouse, load_all_tables
 from canopy.sources import LayerFolder, ParquetFolder
-from canopy import jobs
 
 
 def app_db(spark, sf_dir, names=APP_TABLES):
@@ -67,8 +80,6 @@ def test_snapshot_of_empty_table(spark, sf0001):
 
 
 def test_retry_runs_a_failed_step_once_more():
-    from canopy.runs import run_parallel, with_retry
-
     calls = []
 
     def flaky():
@@ -112,11 +123,6 @@ def test_restart_after_a_stop_matches_a_clean_run(spark, sf0001):
 
 
 def test_staged_from_source_equals_staging_the_raw_table(spark, data_dir):
-    import os
-
-    from canopy.plans import raw_table, staged_table
-    from canopy.plans.layers import staged_from_source
-
     odd = f"{data_dir}/odd" if os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/sf0.001"
     for name in APP_TABLES:
         source = spark.read.parquet(f"{odd}/{name}.parquet")
@@ -126,10 +132,6 @@ def test_staged_from_source_equals_staging_the_raw_table(spark, data_dir):
 
 
 def test_staging_keeps_declared_types_and_text_words(spark):
-    import datetime as dt
-
-    from canopy.plans import raw_table, staged_table
-
     # Made-up users: the code and text values only exercise staging.
     users = spark.createDataFrame(
         [(1, "", "0123", None, None), (2, "NA", None, None, None), (3, "null", "0007", None, None)],
