@@ -214,8 +214,7 @@ def inner_fanout_join(reminders: DataFrame, faqs: DataFrame,
     return inner_product(sides, ["plant_id"], pairs_per_task=pairs_per_task)
 
 
-def _staged_or_empty(spark: SparkSession, staged: LayerFolder, name: str) -> DataFrame:
-    present = set(staged.names())
+def _staged_or_empty(spark: SparkSession, staged: LayerFolder, present: set[str], name: str) -> DataFrame:
     if staged_name(name) in present:
         return staged.read(staged_name(name))
     return spark.createDataFrame([], source_schema(name))
@@ -232,9 +231,10 @@ def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str
     """
     staged = LayerFolder(spark, staged_folder)
     final = LayerFolder(spark, final_folder)
+    present = set(staged.names())
 
     def s(name: str) -> DataFrame:
-        return _staged_or_empty(spark, staged, name)
+        return _staged_or_empty(spark, staged, present, name)
 
     users = dim_users(s("users"))
 
