@@ -78,15 +78,20 @@ def staged_name(name: str) -> str:
 
 
 def database_snapshot(spark: SparkSession, source, raw_folder: str, now=None,
-                      parallelism: int = 8) -> DataFrame:
+                      parallelism: int = 8, cleanse: bool = True) -> DataFrame:
     """Write RAW(t) for every table the source lists; report ``table_name, rows`` per table.
 
     ``source`` is any table set with ``names()`` and ``read(name)`` (a Parquet folder, a
-    JDBC database). Each raw table replaces an earlier one of the same name.
+    JDBC database). Each raw table replaces an earlier one of the same name. With
+    ``cleanse=False`` the tables are written as the source delivers them.
     """
     names = source.names()
     layer = LayerFolder(spark, raw_folder)
-    run_parallel([(lambda n=n: layer.write(n, raw_table(source.read(n), now))) for n in names], parallelism)
+
+    def build(n: str) -> DataFrame:
+        return raw_table(source.read(n), now) if cleanse else source.read(n)
+
+    run_parallel([(lambda n=n: layer.write(n, build(n))) for n in names], parallelism)
     return row_counts({n: layer.read(n) for n in names})
 
 

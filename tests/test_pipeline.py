@@ -144,3 +144,16 @@ def test_staging_keeps_declared_types_and_text_words(spark):
     assert staged[1].otp == "0123" and staged[2].otp == "-" and staged[3].otp == "0007"
     assert all(r.last_watered_at is None for r in staged.values())
     assert all(r.created_at == dt.datetime(2024, 7, 1) for r in staged.values())
+
+
+def test_untouched_snapshot_and_appending_load(spark, sf0001):
+    folder = app_db(spark, sf0001, ["plant_faqs", "watering_histories"])
+    lake = fresh_dir(spark, "lake")
+    raw = {r.table_name: r.rows for r in database_snapshot(
+        spark, ParquetFolder(spark, folder), f"{lake}/raw", cleanse=False).collect()}
+    assert raw["watering_histories"] == spark.read.parquet(f"{sf0001}/watering_histories.parquet").count()
+    warehouse = Warehouse(spark, root=f"{lake}/warehouse")
+    first = {r.table_name: r.rows for r in load_all_tables(spark, f"{lake}/raw", warehouse, append=True).collect()}
+    second = {r.table_name: r.rows for r in load_all_tables(spark, f"{lake}/raw", warehouse, append=True).collect()}
+    assert second == {n: 2 * v for n, v in first.items()}
+    assert first["watering_histories"] == jobs.raw_watering_histories(spark, sf0001).count()
