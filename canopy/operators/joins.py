@@ -195,7 +195,7 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     # An explicit partition count: adaptive execution sizes partitions by input bytes and
     # would merge a hot key's cells back into one task when its rows are few but its
     # product is large; a shuffle with a given count is left as it is.
-    parts = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(cells))
+    parts = max(_shuffle_partitions(left), int(cells))
     lt = tag(left, "__i", "__j", "__l").repartition(parts, *part_cols("__l"))
     rt = tag(right, "__j", "__i", "__r")
     rt = rt.select(*[qcol(c) for c in right_cols], *part_cols("__r")).repartition(parts, *part_cols("__r"))
@@ -204,6 +204,13 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     return joined.select(*[qcol(c) for c in [*keys, *left_cols, *right_cols]])
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    spark = df.sparkSession
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else spark.sparkContext.defaultParallelism
+
+
 def _non_null(c: Column, data_type) -> Column:
     """``c`` with nulls replaced by a fixed value of its type (the null flag tells them apart)."""
     if isinstance(data_type, StringType):
