@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from canopy.functions.text import clean_html
+from canopy.functions.text import decode_html_entities, strip_html_tags
 from canopy.functions.time import to_timestamp_ntz
 from canopy.session import now_literal
 
@@ -88,12 +88,17 @@ def fill_fact_sentinel(df: DataFrame, sentinel: int = -1) -> DataFrame:
 
 
 def clean_text_columns(df: DataFrame) -> DataFrame:
-    """Strip HTML tags, then decode entities, once, in every text column; nulls pass."""
-    out = []
-    for f in df.schema.fields:
-        c = qcol(f.name)
-        out.append((clean_html(c) if isinstance(f.dataType, StringType) else c).alias(f.name))
-    return df.select(*out)
+    """Strip HTML tags, then decode entities, once, in every text column; nulls pass.
+
+    Stripping is its own projection, so the stripped text is computed once and both the
+    decoder's input and its pass-through branch read that column.
+    """
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    if not text:
+        return df
+    stripped = df.select(*[(strip_html_tags(qcol(c)) if c in text else qcol(c)).alias(c) for c in df.columns])
+    return stripped.select(*[(decode_html_entities(qcol(c)) if c in text else qcol(c)).alias(c)
+                             for c in df.columns])
 
 
 def empty_strings_to_null(df: DataFrame) -> DataFrame:
