@@ -93,3 +93,37 @@ def test_title_and_normalize_match_python(spark, values):
     assert apply(spark, normalize_name, values) == expected
     twice = apply(spark, lambda c: normalize_name(normalize_name(c)), values)
     assert twice == expected
+
+
+def python_parse(text):
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?", text):
+        return None
+    for fmt in ("%Y-%m-%d %H:%M", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f"):
+        try:
+            return dt.datetime.strptime(text, fmt)
+        except ValueError:
+            continue
+    return None
+
+
+stamp_pieces = st.tuples(
+    st.integers(1000, 2999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+    st.integers(0, 61), st.text(alphabet="0123456789", max_size=8), st.sampled_from(["-", "/"]),
+    st.sampled_from(["", " "]), st.integers(0, 2),
+)
+
+
+def render(piece):
+    y, mo, d, h, mi, s, frac, sep, pad, shape = piece
+    text = f"{y:04d}{sep}{mo:02d}{sep}{d:02d} {h:02d}:{mi:02d}"
+    if shape >= 1:
+        text += f":{s:02d}"
+    if shape == 2:
+        text += f".{frac}"
+    return pad + text
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(stamp_pieces.map(render), min_size=1, max_size=30))
+def test_parse_timestamp_matches_python(spark, values):
+    assert apply(spark, parse_timestamp, values) == [python_parse(v) for v in values]
