@@ -7,6 +7,8 @@ import itertools
 from collections import Counter
 
 import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from canopy.operators import (
@@ -185,3 +187,24 @@ def test_grid_splits_only_keys_that_need_it(spark):
     for (l, r), (pp, qq) in got.items():
         assert 1 <= pp <= l and 1 <= qq <= r
         assert pp * qq * 500 >= l * r or (pp == l and qq == r)
+
+
+side_rows = st.lists(st.tuples(st.sampled_from(["a", "b", "", None]), st.sampled_from(["x", "y", None]),
+                               st.integers(0, 5)), max_size=12)
+
+
+@settings(max_examples=15, deadline=None)
+@given(side_rows, side_rows, side_rows, st.sampled_from([1, 2, 5, 1000]))
+def test_outer_product_property(spark, a, b, c, budget):
+    frames = [spark.createDataFrame(x, f"user_name string, plant_name string, {n} bigint")
+              for x, n in ((a, "a"), (b, "b"), (c, "c"))]
+    out = outer_product(frames, ["user_name", "plant_name"], pairs_per_task=budget)
+    expected = Counter()
+    keys = {(u, p) for u, p, _ in a + b + c}
+    for k in keys:
+        ra = [v for u, p, v in a if (u, p) == k] or [None]
+        rb = [v for u, p, v in b if (u, p) == k] or [None]
+        rc = [v for u, p, v in c if (u, p) == k] or [None]
+        for x, y, z in itertools.product(ra, rb, rc):
+            expected[(*k, x, y, z)] += 1
+    assert Counter(rows(out)) == expected
