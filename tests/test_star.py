@@ -91,3 +91,13 @@ def test_dim_users_drop_list(spark):
     assert star.dim_users(users, ["password", "otp", "fcm_token", "nope"]).columns == [
         "user_id", "user_name", "email", "is_active", "url_image", "created_at", "updated_at"]
     assert star.dim_users(users, []).collect() == star.dim_users(users).collect()
+
+
+def test_facts_of_empty_inputs_are_empty(spark):
+    a, b, c = dims(spark, [], [], [])
+    fact = star.fact_user_activities(a, b, c)
+    assert fact.count() == 0
+    assert fact.columns[3:] == ["watering_count", "planting_count", "user_plant_count"]
+    plants, reminders, faqs, instr, chars = plant_tables(spark)
+    empty_faqs = faqs.limit(0)
+    assert star.fact_plants_data(plants, reminders, empty_faqs, instr, chars).count() == 0
