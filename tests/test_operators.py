@@ -208,3 +208,16 @@ def test_outer_product_property(spark, a, b, c, budget):
         for x, y, z in itertools.product(ra, rb, rc):
             expected[(*k, x, y, z)] += 1
     assert Counter(rows(out)) == expected
+
+
+def test_column_operators_and_outer_join_suffixes(spark):
+    from canopy.operators import drop_columns, project_columns, rename_columns
+
+    df = spark.createDataFrame([(1, "a", NOW)], "id bigint, name string, created_at timestamp_ntz")
+    assert project_columns(df, ["name", "id"]).columns == ["name", "id"]
+    assert rename_columns(df, {"id": "user_id", "missing": "x"}).columns == ["user_id", "name", "created_at"]
+    assert drop_columns(df, ["name", "missing"]).columns == ["id", "created_at"]
+    other = spark.createDataFrame([(1, NOW, 5)], "id bigint, created_at timestamp_ntz, n bigint")
+    out = full_outer_join(df, other, "id", suffixes=("_my_plants", "_planting"))
+    assert out.columns == ["id", "name", "created_at_my_plants", "created_at_planting", "n"]
+    assert rows(out) == [(1, "a", NOW, NOW, 5)]
