@@ -128,7 +128,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
                  counts: DataFrame | None = None, left_rows: str = "__left_rows",
                  right_rows: str = "__right_rows",
-                 pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+                 pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+                 hot_stats: tuple[int, int] | None = None) -> DataFrame:
     """Null-safe inner join emitting every (left, right) pair per key, hot keys split.
 
     ``left`` and ``right`` share the key names and no other names. ``counts`` may give
@@ -138,7 +139,8 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     columns.
 
     The keys whose product exceeds ``pairs_per_task`` are counted first (a small action
-    on the counts). With none, this is a plain sort-merge join. Otherwise their split
+    on the counts, or ``hot_stats`` = (hot keys, grid cells) when the caller has counted
+    them). With none, this is a plain sort-merge join. Otherwise their split
     plan is broadcast when at most :data:`MAX_BROADCAST_HOT_KEYS` keys are hot, and
     joined by a shuffle beyond that.
     """
@@ -154,8 +156,10 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     g_keys = [f"__grid_key{i}" for i in range(len(keys))]
     grid = (counts.select(*[qcol(k).alias(g) for k, g in zip(keys, g_keys)], p.alias("__p"), q.alias("__q"))
             .where(F.col("__p") * F.col("__q") > 1))
-    hot = grid.agg(F.count(F.lit(1)).alias("keys"), F.sum(F.col("__p") * F.col("__q")).alias("cells")).first()
-    hot_keys, cells = hot["keys"], hot["cells"] or 0
+    if hot_stats is None:
+        hot = grid.agg(F.count(F.lit(1)).alias("keys"), F.sum(F.col("__p") * F.col("__q")).alias("cells")).first()
+        hot_stats = (hot["keys"], hot["cells"] or 0)
+    hot_keys, cells = hot_stats
 
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
@@ -275,12 +279,21 @@ def inner_product(sides: Sequence[DataFrame], keys: str | Sequence[str], counts:
 
 def _chain(sides: list[DataFrame], keys: list[str], counts: DataFrame, names: Sequence[str], floor: int,
            pairs_per_task: int) -> DataFrame:
+    steps = []
+    for i in range(1, len(names)):
+        left_n = reduce(lambda a, b: a * b, [F.greatest(F.col(s), F.lit(floor)) for s in names[:i]])
+        steps.append((left_n, F.greatest(F.col(names[i]), F.lit(floor))))
+    # The hot keys of every step, counted in one pass over the per-key counts.
+    stats = []
+    for i, (left_n, right_n) in enumerate(steps):
+        p, q = _grid(left_n, right_n, pairs_per_task)
+        hot = p * q > 1
+        stats += [F.count(F.when(hot, F.lit(1))).alias(f"__k{i}"), F.sum(F.when(hot, p * q)).alias(f"__c{i}")]
+    row = counts.agg(*stats).first()
     result = sides[0]
-    seen = [names[0]]
-    for side, n in zip(sides[1:], names[1:]):
-        left_n = reduce(lambda a, b: a * b, [F.greatest(F.col(s), F.lit(floor)) for s in seen])
+    for i, ((left_n, right_n), side) in enumerate(zip(steps, sides[1:])):
         step_counts = counts.select(*[qcol(k) for k in keys], left_n.alias("__left_rows"),
-                                    F.greatest(F.col(n), F.lit(floor)).alias("__right_rows"))
-        result = product_join(result, side, keys, step_counts, pairs_per_task=pairs_per_task)
-        seen.append(n)
+                                    right_n.alias("__right_rows"))
+        result = product_join(result, side, keys, step_counts, pairs_per_task=pairs_per_task,
+                              hot_stats=(row[f"__k{i}"], row[f"__c{i}"] or 0))
     return result
