@@ -10,6 +10,8 @@ Every step is a DataFrame transformation, so Catalyst plans it and the cluster r
 * ``canopy.plans`` - the layer builders, star-schema builders and the full refresh.
 * ``canopy.streaming`` - incremental ingestion of watering events.
 * ``canopy.jobs`` - ready-to-run jobs taking ``(spark, source_dir)``.
+* ``canopy.runs`` - side-by-side table writes and the one-retry rule of the refresh.
+* ``canopy.reference_sql`` - SQL stating what each job returns, which the tests run on DuckDB.
 """
 
 from canopy.session import DEFAULT_NOW, build_session
