@@ -10,8 +10,9 @@ these are spread over the cluster, rarest first. The join then works on groups:
    overlaps the document enough. One link joins two groups, so members that are linked already
    are never compared with each other.
 
-Documents with equal sets are one node throughout. Sets are read again from the texts where they
-are needed and never spread as a whole.
+Before any two sets are compared, sketches of 1024 bits bound their difference from below, which
+rules out nearly all pairs that only share a passage. Documents with equal sets are one node
+throughout. Sets are read again from the texts where they are needed and never spread as a whole.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from canopy.llm.components import connected_components
 from canopy.llm.hashed_text import SPACE, mix, span_hashes, text_slices, word_spans
@@ -32,6 +33,10 @@ from canopy.session import fresh_dir
 #: Counters of the element frequencies (4 bytes each); they only decide the order of elements.
 _COUNTER_BITS = 21
 
+#: Bits of a set's sketch. Each element flips one, so two sets differ in at least as many elements
+#: as their sketches do in bits.
+_SKETCH_BITS = 1024
+
 #: Bits that tell which nodes' sets are wanted; a set that passes by chance is dropped later.
 _FILTER_BITS = 24
 
@@ -72,6 +77,18 @@ def _node(own: np.ndarray) -> int:
     return int((mix(own).sum() + np.uint64(len(own))).view(np.int64))
 
 
+def _sketch(own: np.ndarray) -> np.ndarray:
+    flips = np.bincount((own & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+    return np.packbits(flips.astype(bool)).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches (of the structs ``a`` and ``b``) allow enough similarity."""
+    sizes = [F.col(f"{x}.size") for x in (a, b)]
+    differ = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(_SKETCH_BITS // 64)), F.lit(0))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ((100 + percent) * differ <= (100 - percent) * (sizes[0] + sizes[1]))
+
+
 def _needed(size: int, percent: int) -> int:
     """Elements that a set must share with any set similar to it."""
     return -(-percent * size // 100)
@@ -99,40 +116,42 @@ def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
     if not rows:
         return np.zeros(1 << _COUNTER_BITS, np.int8)
     counts = np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(rows, key=lambda r: r["part"])])
-    usual = 2 * counts.mean() + 8
+    usual = counts.mean() + 4 * counts.mean() ** 0.5 + 4
     return np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.int8)
 
 
 def _first_elements(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``size`` of its set, its ``node``, and the set's first elements.
+    """Per document: ``doc_id``, ``size`` of its set, its ``node``, ``sketch``, and the set's first elements.
 
-    Copies that one task meets again carry no elements.
+    Copies that one task meets again carry neither sketch nor elements.
     """
     classes = _frequency_classes(texts, width)
 
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, nodes, elements = [], [], []
+            sizes, nodes, sketches, elements = [], [], [], []
             for own in _sets(batch["text"], width):
                 sizes.append(len(own))
                 node = _node(own) if len(own) else None
                 nodes.append(node)
                 if node is None or node in seen:
                     elements.append(None)
+                    sketches.append(None)
                     continue
                 seen.add(node)
+                sketches.append(_sketch(own))
                 kind = classes[(own >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)]
                 if kind.any():
                     own = own[np.argsort(kind, kind="stable")]
                 elements.append(own[:len(own) - _needed(len(own), percent) + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(elements, pa.list_(pa.int64()))], ["doc_id", "size", "node", "elements"])
+                 *(pa.array(x, pa.list_(pa.int64())) for x in (sketches, elements))], ["doc_id", "size", "node", "sketch", "elements"])
             if len(seen) > 1 << 20:
                 seen.clear()
 
-    return texts.mapInArrow(first, "doc_id long, size long, node long, elements array<long>")
+    return texts.mapInArrow(first, "doc_id long, size long, node long, sketch array<long>, elements array<long>")
 
 
 def _wanted_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -240,42 +259,47 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
                   .where("low != high"), "shared")
 
     # Similar documents form groups around the two outermost nodes of each element.
-    near = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
-    sizes = rows.where("node IS NOT NULL").groupBy("node").agg(F.first("size").alias("size"))
-    outer = shared.select("node", "size", F.explode(F.array("low", "high")).alias("other")).where("node != other") \
+    about = rows.where("elements IS NOT NULL").groupBy("node").agg(F.first(F.struct("size", "sketch")).alias("about"))
+    side = lambda name: about.select(F.col("node").alias(name), F.col("about").alias(f"about_{name}"))
+    outer = shared.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other") \
         .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-    pairs = kept(outer.join(sizes.select(F.col("node").alias("a"), F.col("size").alias("size_a")), "a")
-                 .join(sizes.select(F.col("node").alias("b"), F.col("size").alias("size_b")), "b")
-                 .where(near(F.col("size_a"), F.col("size_b"))).select("a", "b"), "pairs")
-    sets = kept(_wanted_sets(texts, shared.select("node").distinct(), width), "sets")
+    pairs = kept(outer.join(side("a"), "a").join(side("b"), "b").where(_may_be_similar("about_a", "about_b", percent))
+                 .select("a", "b"), "pairs")
+    sets = kept(_wanted_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), width), "sets")
     links = kept(_similar(pairs, sets, percent), "links")
     groups = kept(connected_components(links), "groups")
 
-    # What shares an element across groups, and was not one of its outermost pair.
+    # The matrix of elements and groups, for elements that join groups and more than their outermost pair.
     matrix = shared.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     open_tokens = matrix.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.max(
         (F.col("node") != F.col("low")) & (F.col("node") != F.col("high"))).alias("more")).where("x != y AND more")
-    matrix = kept(matrix.join(open_tokens.select("token"), "token", "left_semi").select("token", "node", "size", "group")
-                  .distinct(), "matrix")
-    members = matrix.select("group").distinct().join(
-        sets.select("node").join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group")), "group")
-    blocks = members.groupBy("group").agg(F.count("*").alias("members"))
-    columns = matrix.groupBy("token", "group").agg(F.min("size").alias("least"), F.max("size").alias("most")) \
-        .join(blocks, "group")
-    asked = matrix.join(blocks.withColumnRenamed("members", "own"), "group").withColumnRenamed("group", "home") \
-        .join(columns, "token") \
-        .where(F.struct("own", "home") < F.struct("members", "group")) \
-        .where((100 * F.col("most") >= percent * F.col("size")) & (percent * F.col("least") <= 100 * F.col("size"))) \
-        .select(F.col("node").alias("a"), "group", "members").distinct()
-    bucket = F.pmod("block", F.lit(sets.count() // BLOCK_DOCUMENTS + 1))
-    parts = F.floor(F.col("members") / BLOCK_DOCUMENTS) + 1
-    queries = asked.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))) \
-        .withColumn("block", F.xxhash64("group", F.col("part").cast("long"))) \
-        .join(sets.withColumnRenamed("node", "a"), "a").select(bucket.alias("bucket"), "block", "a", "tokens")
-    held = members.join(asked.select("group", "members").distinct(), "group") \
-        .withColumn("block", F.xxhash64("group", F.pmod(F.xxhash64("node"), parts))) \
-        .join(sets, "node").select(bucket.alias("bucket"), "block", F.col("node").alias("b"), "tokens")
-    more = kept(_open_groups(queries, held, percent), "more")
+    members = groups.select(F.col("component").alias("group"), "node")
+    counts = members.groupBy("group").agg(F.count("*").alias("members"))
+    matrix = kept(matrix.join(open_tokens.select("token"), "token", "left_semi").select("token", "node", "group").distinct()
+                  .join(counts, "group", "left").withColumn("members", F.coalesce("members", F.lit(1)))
+                  .join(side("node"), "node"), "matrix")
+    columns = matrix.groupBy("token", "group", "members").agg(
+        F.min("about_node.size").alias("least"), F.max("about_node.size").alias("most"), F.first("about_node").alias("about_group"))
+    size = F.col("about_node.size")
+    asked = kept(matrix.withColumnsRenamed({"group": "home", "members": "own"}).join(columns, "token")
+                 .where((F.struct("own", "home") < F.struct("members", "group"))
+                        & (100 * F.col("most") >= percent * size) & (percent * F.col("least") <= 100 * size)
+                        & ((F.col("members") > 1) | _may_be_similar("about_node", "about_group", percent)))
+                 .select(F.col("node").alias("a"), "group", "members").distinct(), "asked")
+    if asked.isEmpty():
+        more = links
+    else:
+        searched = asked.select("group", "members").distinct()
+        members = searched.join(members, "group").union(searched.where("members = 1").select("group", "members", "group"))
+        sets = kept(_wanted_sets(texts, members.select("node").union(asked.select("a")), width), "more-sets")
+        bucket = F.pmod("block", F.lit(sets.count() // BLOCK_DOCUMENTS + 1)).alias("bucket")
+        parts = F.floor(F.col("members") / BLOCK_DOCUMENTS) + 1
+        queries = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))) \
+            .withColumn("block", F.xxhash64("group", "part")) \
+            .join(sets.withColumnRenamed("node", "a"), "a").select(bucket, "block", "a", "tokens")
+        held = members.withColumn("block", F.xxhash64("group", F.pmod(F.xxhash64("node"), parts))) \
+            .join(spark.read.parquet(f"{folder}/more-sets"), "node").select(bucket, "block", F.col("node").alias("b"), "tokens")
+        more = kept(_open_groups(queries, held, percent), "more")
 
     found = connected_components(links.union(more))
     placed = rows.select("doc_id", "size", "node").join(found, "node", "left") \
