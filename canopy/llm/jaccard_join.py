@@ -10,8 +10,8 @@ these are spread over the cluster, rarest first. The join then works on groups:
    overlaps the document enough. One link joins two groups, so members that are linked already
    are never compared with each other.
 
-Before any two sets are compared, sketches of 1024 bits bound their difference from below, which
-rules out nearly all pairs that only share a passage. Documents with equal sets are one node
+Before any two sets are compared, sketches of a bit per element bound their difference from below,
+which rules out nearly all pairs that only share a passage. Documents with equal sets are one node
 throughout. Sets are read again from the texts where they are needed and never spread as a whole.
 """
 
@@ -33,9 +33,8 @@ from canopy.session import fresh_dir
 #: Counters of the element frequencies (4 bytes each); they only decide the order of elements.
 _COUNTER_BITS = 21
 
-#: Bits of a set's sketch. Each element flips one, so two sets differ in at least as many elements
-#: as their sketches do in bits.
-_SKETCH_BITS = 1024
+#: Least bits of a set's sketch, which has as many as the set has elements, rounded up to a power of 2.
+_SKETCH_BITS = 256
 
 #: Bits that tell which nodes' sets are wanted; a set that passes by chance is dropped later.
 _FILTER_BITS = 24
@@ -78,15 +77,25 @@ def _node(own: np.ndarray) -> int:
 
 
 def _sketch(own: np.ndarray) -> np.ndarray:
-    flips = np.bincount((own & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+    """Bits that each element flips one of; two sets differ in at least as many elements as bits."""
+    bits = max(_SKETCH_BITS, 1 << (len(own) - 1).bit_length())
+    flips = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(bool)).view(np.int64)
 
 
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches (of the structs ``a`` and ``b``) allow enough similarity."""
-    sizes = [F.col(f"{x}.size") for x in (a, b)]
-    differ = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(_SKETCH_BITS // 64)), F.lit(0))
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ((100 + percent) * differ <= (100 - percent) * (sizes[0] + sizes[1]))
+    sizes, sketches = ([F.col(f"{x}.{part}") for x in (a, b)] for part in ("size", "sketch"))
+    words = F.least(*map(F.size, sketches))
+
+    def folded(sketch: Column) -> Column:
+        return F.when(F.size(sketch) == words, sketch).otherwise(
+            F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words), lambda x, y: x.bitwiseXOR(y)))
+
+    bits = F.zip_with(*map(folded, sketches), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    return F.when(100 * F.least(*sizes) >= percent * F.greatest(*sizes),
+                  (100 + percent) * differ <= (100 - percent) * (sizes[0] + sizes[1])).otherwise(False)
 
 
 def _needed(size: int, percent: int) -> int:
