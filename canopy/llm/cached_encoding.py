@@ -9,6 +9,7 @@ the ids of a piece are kept in a table of fixed size and reused.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from tokenizers import Tokenizer
 from canopy.llm.hashed_text import SPACE, distinct, span_hashes, text_slices
 
 #: Places for known pieces (16 bytes each) and ids kept before the table starts anew.
-_SLOT_BITS = 22
-_MOST_IDS = 1 << 24
+_SLOT_BITS = 21
+_MOST_IDS = 1 << 22
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -95,3 +96,9 @@ class CachedEncoder:
             total = np.concatenate([[0], np.cumsum(length)])
             ids = self._ids[np.repeat(where - total[:-1], length) + np.arange(total[-1])]
             yield row, ids, total[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> CachedEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return CachedEncoder(path)

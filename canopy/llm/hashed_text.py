@@ -52,16 +52,16 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null(b"")
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+        column = column.fill_null("")
+    wide = pa.types.is_large_string(column.type)
+    offsets = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)[column.offset:column.offset + len(column) + 1]
     body = column.buffers()[2]
     data = np.frombuffer(body, np.uint8) if body is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
-        yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
+        end = max(row + 1, int(np.searchsorted(offsets, int(offsets[row]) + most, "right")) - 1)
+        yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1].astype(np.int64) - offsets[row]
         row = end
 
 

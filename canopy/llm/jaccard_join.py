@@ -294,7 +294,11 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
                  .where((F.struct("own", "home") < F.struct("members", "group"))
                         & (100 * F.col("most") >= percent * size) & (percent * F.col("least") <= 100 * size)
                         & ((F.col("members") > 1) | _may_be_similar("about_node", "about_group", percent)))
-                 .select(F.col("node").alias("a"), "group", "members").distinct(), "asked")
+                 .select(F.col("node").alias("a"), "group", "members").distinct(), "groups-met")
+    # Of the groups met, those with a member that the sketches don't rule out.
+    alike = asked.join(side("a"), "a").join(members.join(side("node"), "node"), "group") \
+        .where(_may_be_similar("about_a", "about_node", percent)).select("a", "group", "members").distinct()
+    asked = kept(alike.union(asked.where("members = 1")), "asked")
     if asked.isEmpty():
         more = links
     else:

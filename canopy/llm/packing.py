@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopy.llm.cached_encoding import CachedEncoder
+from canopy.llm.cached_encoding import worker_encoder
 from canopy.session import fresh_dir
 
 #: Sequences that are open at a time in one task.
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     and ``ids`` (little-endian unsigned 32-bit). A null or empty text is one piece with ``end_id``.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         for batch in batches:
             keys = batch["doc_id"].to_pylist()
             for row, ids, offsets in encoder.encode(batch["text"]):

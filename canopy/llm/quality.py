@@ -22,6 +22,9 @@ from canopy.llm.hashed_text import text_slices
 #: Labelled and, again, unlabelled documents that the classifiers are fitted on, at most about.
 TRAINING_DOCUMENTS = 3_000
 
+#: Calibrated log odds from which a view hands a label on: nine to one.
+SURE = 2.2
+
 _TEXT_FEATURES, _PAGE_FEATURES = 2048, 256
 
 
@@ -92,11 +95,13 @@ def co_train(text: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int
     """Fit both views. ``labels`` are 1, 0, or -1 for unlabelled rows.
 
     A quarter of the labelled rows is left out for calibration. In a round each view hands the
-    other ``share`` of the unlabelled rows, in the proportion of the known labels.
+    other up to ``share`` of the unlabelled rows, in the proportion of the known labels, and only
+    those that it is sure of by its calibrated odds.
     """
     known = np.flatnonzero(labels >= 0)
     held, learnt = known[::4], np.setdiff1d(known, known[::4])
     good = labels[known].mean() if len(known) else 0.5
+    prior = float(np.log((good * len(known) + 1) / ((1 - good) * len(known) + 1)))
     views, given = (text, page), [labels.copy(), labels.copy()]
     for own in given:
         own[held] = -1
@@ -109,11 +114,13 @@ def co_train(text: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int
             break
         for k, view in enumerate(views):
             free = np.flatnonzero((labels < 0) & (given[1 - k] < 0))
-            most = int(len(free) * share)
-            order = free[np.argsort(_logit(view[free], weights[k]), kind="stable")]
-            given[1 - k][order[:int(most * (1 - good))]] = 0
-            given[1 - k][order[len(order) - int(most * good):]] = 1
-    prior = float(np.log((good * len(known) + 1) / ((1 - good) * len(known) + 1)))
+            odds = _logit(view[free], weights[k])
+            scale = _calibrate(_logit(view[held], weights[k]), labels[held], prior)
+            sure, most = scale[0] * odds + scale[1], int(len(free) * share)
+            order = np.argsort(sure, kind="stable")
+            bad, fine = order[:int(most * (1 - good))], order[len(order) - int(most * good):]
+            given[1 - k][free[bad[sure[bad] < -SURE]]] = 0
+            given[1 - k][free[fine[sure[fine] > SURE]]] = 1
     scales = tuple(_calibrate(_logit(v[held], w), labels[held], prior) for v, w in zip(views, weights))
     return QualityModel(*weights, scales, prior)
 

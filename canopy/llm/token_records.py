@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm.cached_encoding import CachedEncoder
+from canopy.llm.cached_encoding import worker_encoder
 
 #: Text bytes that go to one file on average; a file is read back as a whole.
 SHARD_BYTES = 24 << 20
@@ -79,7 +79,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
         .withColumn("shard", F.spark_partition_id())
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         for batch in batches:
             keys, shards = batch["doc_id"].to_pylist(), batch["shard"]
             for row, ids, offsets in encoder.encode(batch["text"]):
