@@ -10,7 +10,7 @@ from canopy.functions._columns import as_column
 
 #: The accepted default shapes: date and time to the minute, optional seconds, optional
 #: fraction of 1 to 6 digits, the whole value, nothing around it.
-DEFAULT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"
+DEFAULT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?\z"
 
 
 def parse_timestamp(col: Column | str, fmt: str | None = None) -> Column:

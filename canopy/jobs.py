@@ -345,8 +345,10 @@ def activity_fanout_by_key(spark: SparkSession, source_dir: str, now=DEFAULT_NOW
 
 def owned_vs_planted(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Owned plants matched with planting events by user and plant name."""
-    my_plants, plantings, _ = activity_dims(spark, source_dir, now)
-    return star.owned_vs_planted(my_plants, plantings)
+    s = stage(spark, source_dir, ["users", "plants", "user_plants", "user_plant_histories"], now)
+    users = star.dim_users(s["users"])
+    return star.owned_vs_planted(star.dim_my_plants(s["user_plants"], users, s["plants"]),
+                                 star.dim_planting_histories(s["user_plant_histories"], users))
 
 
 def plant_popularity(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
@@ -354,9 +356,9 @@ def plant_popularity(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> D
     return popularity(*activity_dims(spark, source_dir, now))
 
 
-def daily_watering_activity(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
+def daily_watering_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, waterings and the distinct users and plants behind them."""
-    return daily_activity(stage(spark, source_dir, ["watering_histories"], now)["watering_histories"])
+    return daily_activity(ops.drop_duplicate_rows(_src(spark, source_dir, "watering_histories")))
 
 
 def activity_counts_approx(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:

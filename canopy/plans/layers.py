@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from canopy.operators.cleanse import (
     clean_text_columns,
@@ -37,21 +36,8 @@ def raw_table(df: DataFrame, now=None) -> DataFrame:
     return coerce_types(cleanse_table(df, now, exempt=NEVER_FILLED), now)
 
 
-def second_pass_merges_rows(schema) -> bool:
-    """Whether the second cleansing pass can make two distinct RAW rows equal.
-
-    RAW rows are distinct before type repair. Only text (emptied, filled, cleaned again)
-    and repaired floats or parsed time text can make them equal afterwards; a table with
-    neither (the watering history) is already staged, so its second deduplication, a
-    shuffle of the largest table, is skipped.
-    """
-    return any(isinstance(f.dataType, (StringType, FloatType, DoubleType)) for f in schema.fields)
-
-
 def staged_table(raw: DataFrame, now=None) -> DataFrame:
     """STAGED(t) from RAW(t): empty strings to null, then one more cleansing pass."""
-    if not second_pass_merges_rows(raw.schema):
-        return fill_nulls_by_type(raw, now, exempt=NEVER_FILLED)
     return cleanse_table(empty_strings_to_null(raw), now, exempt=NEVER_FILLED)
 
 

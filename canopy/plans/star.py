@@ -214,10 +214,21 @@ def inner_fanout_join(reminders: DataFrame, faqs: DataFrame,
     return inner_product(sides, ["plant_id"], pairs_per_task=pairs_per_task)
 
 
-def _staged_or_empty(spark: SparkSession, staged: LayerFolder, present: set[str], name: str) -> DataFrame:
+#: Source tables of the activity fact and of the plant fact.
+ACTIVITY_TABLES = ("users", "plants", "user_plants", "user_plant_histories", "watering_histories")
+PLANT_TABLES = ("plants", "plant_categories", "plant_reminders", "plant_faqs", "plant_instructions",
+                "plant_instruction_categories", "plant_characteristics")
+
+#: Source tables that a snapshot may lack; their outputs are then empty.
+OPTIONAL_TABLES = ("admins",)
+
+
+def _staged_table(spark: SparkSession, staged: LayerFolder, present: set[str], name: str) -> DataFrame:
     if staged_name(name) in present:
         return staged.read(staged_name(name))
-    return spark.createDataFrame([], source_schema(name))
+    if name in OPTIONAL_TABLES:
+        return spark.createDataFrame([], source_schema(name))
+    raise ValueError(f"the staged table {staged_name(name)} is missing; no warehouse table was written from it")
 
 
 def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str,
@@ -225,17 +236,19 @@ def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str
     """Write the 13 warehouse tables from the staged layer; report ``table_name, rows``.
 
     Tables are written side by side; each fact starts once its own dimensions are
-    written and reads them back instead of recomputing them. A staged table that is
-    missing (this snapshot may have no admins) gives an empty output with the declared
-    columns.
+    written and reads them back instead of recomputing them. An optional table that is
+    missing gives an empty output with the declared columns; any other missing table is an
+    error raised before anything is written.
     """
     staged = LayerFolder(spark, staged_folder)
     final = LayerFolder(spark, final_folder)
     present = set(staged.names())
 
     def s(name: str) -> DataFrame:
-        return _staged_or_empty(spark, staged, present, name)
+        return _staged_table(spark, staged, present, name)
 
+    for name in (*ACTIVITY_TABLES, *PLANT_TABLES, "customize_watering_reminders"):
+        s(name)
     users = dim_users(s("users"))
 
     def write(name: str, build) -> None:

@@ -399,9 +399,8 @@ PLANT_POPULARITY_SQL = _activity(
     "SELECT plant_name, sum(o)::BIGINT AS owned, sum(p)::BIGINT AS planted, sum(w)::BIGINT AS watered "
     "FROM k GROUP BY plant_name")
 
-DAILY_WATERING_ACTIVITY_SQL = with_staged(
-    ["watering_histories"],
+DAILY_WATERING_ACTIVITY_SQL = (
     "SELECT CAST(created_at AS DATE) AS day, count(*) AS waterings, "
     "count(DISTINCT CASE WHEN user_id <> 0 THEN user_id END) AS users, "
     "count(DISTINCT CASE WHEN plant_id <> 0 THEN plant_id END) AS plants "
-    f"FROM {_s('watering_histories')} GROUP BY CAST(created_at AS DATE)")
+    "FROM (SELECT DISTINCT * FROM watering_histories) GROUP BY CAST(created_at AS DATE)")

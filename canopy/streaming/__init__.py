@@ -3,9 +3,8 @@
 from canopy.streaming.watering import (
     raw_stream,
     read_event_stream,
-    staged_stream,
     stream_raw_table,
     stream_watering_dim,
 )
 
-__all__ = ["raw_stream", "read_event_stream", "staged_stream", "stream_raw_table", "stream_watering_dim"]
+__all__ = ["raw_stream", "read_event_stream", "stream_raw_table", "stream_watering_dim"]

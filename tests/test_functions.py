@@ -127,3 +127,9 @@ def render(piece):
 @given(st.lists(stamp_pieces.map(render), min_size=1, max_size=30))
 def test_parse_timestamp_matches_python(spark, values):
     assert apply(spark, parse_timestamp, values) == [python_parse(v) for v in values]
+
+
+def test_times_must_fill_the_whole_value(spark):
+    values = ["2024-03-05 10:20", "2024-03-05 10:20\n", "2024-03-05 10:20\r\n", " 2024-03-05 10:20", "2024-03-05 10:20 "]
+    rows = spark.createDataFrame([(v,) for v in values], "t string").select(parse_timestamp("t").alias("t")).collect()
+    assert [r.t is not None for r in rows] == [True, False, False, False, False]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from canopy import jobs
 from canopy.plans import (
     build_star_schema,
@@ -16,8 +18,9 @@ from canopy.plans import (
     staged_table,
 )
 from canopy.plans.layers import staged_from_source
+from canopy.plans.reports import daily_watering_activity
 from canopy.runs import run_parallel, with_retry
-from canopy.schemas import APP_TABLES, OUTPUT_COLUMNS, WAREHOUSE_TABLES
+from canopy.schemas import APP_TABLES, OUTPUT_COLUMNS, WAREHOUSE_TABLES, source_schema
 from canopy.session import fresh_dir
 from canopy.sinks import Warehouse, load_all_tables
 from canopy.sources import LayerFolder, ParquetFolder
@@ -71,6 +74,38 @@ def test_refresh_is_repeatable(spark, sf0001):
     assert run_folder(lake, "2024-07-01 00:00:00").endswith("snapshot=20240701T000000")
 
 
+def test_refresh_leaves_no_table_of_an_earlier_run(spark, sf0001):
+    # Made-up admins, there in the first snapshot and gone in the second.
+    tables = app_db(spark, sf0001)
+    with_admins = app_db(spark, sf0001)
+    spark.createDataFrame([(1, "Ada", *[None] * 5)], source_schema("admins")).write.parquet(f"{with_admins}/admins.parquet")
+    lake = fresh_dir(spark, "lake")
+    warehouse = Warehouse(spark, root=f"{lake}/warehouse")
+    refresh_warehouse(spark, ParquetFolder(spark, with_admins), lake, warehouse)
+    assert warehouse.read("dim_admins").count() == 1
+    refresh_warehouse(spark, ParquetFolder(spark, tables), lake, warehouse)
+    assert warehouse.read("dim_admins").count() == 0
+
+
+def test_missing_table_stops_the_model(spark, sf0001):
+    lake = fresh_dir(spark, "lake")
+    database_snapshot(spark, ParquetFolder(spark, app_db(spark, sf0001, ["users", "plants"])), f"{lake}/raw")
+    stage_tables(spark, f"{lake}/raw", f"{lake}/staged")
+    with pytest.raises(ValueError, match="missing"):
+        build_star_schema(spark, f"{lake}/staged", f"{lake}/final")
+
+
+def test_staging_drops_rows_that_truncation_makes_equal(spark):
+    df = spark.createDataFrame([(1, 1.2), (1, 1.7)], "id bigint, x double")
+    assert staged_table(raw_table(df)).count() == 1
+
+
+def test_waterings_of_unknown_time_have_a_null_day(spark):
+    rows = [(1, 1, 1, None), (2, 1, None, None), (3, 2, 1, dt.datetime(2024, 7, 1, 9))]
+    df = spark.createDataFrame(rows, "id bigint, user_id bigint, plant_id bigint, created_at timestamp_ntz")
+    assert {tuple(r) for r in daily_watering_activity(df).collect()} == {(None, 2, 1, 1), (dt.date(2024, 7, 1), 1, 1, 1)}
+
+
 def test_snapshot_of_empty_table(spark, sf0001):
     folder = app_db(spark, sf0001, ["plant_faqs"])
     spark.read.parquet(f"{sf0001}/plant_faqs.parquet").limit(0).write.parquet(f"{folder}/fertilizers.parquet")
