@@ -88,7 +88,8 @@ def token_record_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token records, read them back, and tell each one's place and checksum."""
     folder = fresh_dir(spark, "token-records")
     token_records.write_token_records(_documents(spark, source_dir), folder, tokenizer_file("word_bpe_49k.json"), 2)
-    return token_records.read_token_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_records.read_token_records(spark, folder, F.crc32("ids")) \
+        .select("doc_id", "start", "n_tokens", F.col("ids").alias("ids_crc32"))
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:

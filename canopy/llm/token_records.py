@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.cached_encoding import worker_encoder
@@ -126,17 +126,15 @@ def _records(spark: SparkSession, folder: str, with_ids: bool) -> DataFrame:
     return files.mapInArrow(read, schema + ", ids binary" * with_ids)
 
 
-def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_records(spark: SparkSession, folder: str, content: Column | None = None) -> DataFrame:
     """Every record of ``folder``, checked against its checksums.
 
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian unsigned
-    32-bit integers.
+    32-bit integers, or ``content``, an expression over them, when that is all that is wanted.
     """
-    from pyspark.sql import Window
-
     totals = spark.read.parquet(f"{folder}/index").groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = F.coalesce(F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return _records(spark, folder, True).join(totals.select("shard", before.alias("earlier")), "shard") \
+    return _records(spark, folder, True).withColumn("ids", F.col("ids") if content is None else content).join(totals.select("shard", before.alias("earlier")), "shard") \
         .withColumn("start", F.col("earlier") + F.col("tokens_before")).drop("earlier", "tokens_before")
 
 
