@@ -353,7 +353,11 @@ def owned_vs_planted(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> D
 
 def plant_popularity(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Per normalised plant name, how often it is owned, planted and watered."""
-    return popularity(*activity_dims(spark, source_dir, now))
+    s = stage(spark, source_dir, ["plants", "user_plants", "user_plant_histories", "watering_histories"], now)
+    plants = star.plant_names(s["plants"])
+    return popularity(lookup_join(s["user_plants"].select("plant_id"), plants, "plant_id"),
+                      s["user_plant_histories"].select(text_fn.normalize_name("plant_name").alias("plant_name")),
+                      lookup_join(s["watering_histories"].select("plant_id"), plants, "plant_id"))
 
 
 def daily_watering_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,13 +366,12 @@ def daily_watering_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def activity_counts_approx(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """Estimates of the activity fact's three distinct counts, without building the fact."""
-    my_plants, plantings, waterings = activity_dims(spark, source_dir, now)
-    return approx_distinct_counts({
-        "watering_count": (waterings, "watering_history_id"),
-        "planting_count": (plantings, "planting_history_id"),
-        "user_plant_count": (my_plants, "my_plant_id"),
-    })
+    """Estimates of the activity fact's three distinct counts, from the ids of the source tables alone."""
+    def ids(name: str) -> tuple[DataFrame, str]:
+        return ops.fill_nulls_by_type(_src(spark, source_dir, name).select("id"), now), "id"
+
+    return approx_distinct_counts({"watering_count": ids("watering_histories"), "planting_count": ids("user_plant_histories"),
+                                   "user_plant_count": ids("user_plants")})
 
 
 def watering_distinct_counts_approx(spark: SparkSession, source_dir: str) -> DataFrame:

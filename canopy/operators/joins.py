@@ -111,9 +111,10 @@ def _grid(left_n: Column, right_n: Column, pairs_per_task: int) -> tuple[Column,
     return p, q
 
 
-#: Most hot keys whose split plan is broadcast to every task. The plan has one small row
-#: per hot key; beyond this many, it is joined by a shuffle instead.
-MAX_BROADCAST_HOT_KEYS = 1_000_000
+def _output_stats(left_n: Column, right_n: Column, pairs_per_task: int) -> tuple[Column, Column]:
+    """Over the rows per key: grid cells of the keys that are split, and pairs of all keys."""
+    p, q = _grid(left_n, right_n, pairs_per_task)
+    return F.sum(F.when(p * q > 1, p * q)), F.sum(left_n.cast("double") * right_n.cast("double"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
                  counts: DataFrame | None = None, left_rows: str = "__left_rows",
                  right_rows: str = "__right_rows",
                  pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-                 hot_stats: tuple[int, int] | None = None) -> DataFrame:
+                 stats: tuple[int, float] | None = None) -> DataFrame:
     """Null-safe inner join emitting every (left, right) pair per key, hot keys split.
 
     ``left`` and ``right`` share the key names and no other names. ``counts`` may give
@@ -138,11 +139,11 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     aggregated and materialized here. Output: the keys, the left columns, then the right
     columns.
 
-    The keys whose product exceeds ``pairs_per_task`` are counted first (a small action
-    on the counts, or ``hot_stats`` = (hot keys, grid cells) when the caller has counted
-    them). With none, this is a plain sort-merge join. Otherwise their split
-    plan is broadcast when at most :data:`MAX_BROADCAST_HOT_KEYS` keys are hot, and
-    joined by a shuffle beyond that.
+    Tasks are sized by what they put out: all pairs are summed first (a small action on the
+    counts, or ``stats`` = (grid cells of hot keys, pairs of all keys) when the caller has
+    them), and the join gets a partition for every ``pairs_per_task`` at least. A result that
+    fits one task is a plain join. The hot keys' split plan is joined as its measured size
+    allows: adaptive execution broadcasts it or splits the skewed side.
     """
     keys = _as_list(keys)
     if counts is None:
@@ -156,29 +157,31 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     g_keys = [f"__grid_key{i}" for i in range(len(keys))]
     grid = (counts.select(*[qcol(k).alias(g) for k, g in zip(keys, g_keys)], p.alias("__p"), q.alias("__q"))
             .where(F.col("__p") * F.col("__q") > 1))
-    if hot_stats is None:
-        hot = grid.agg(F.count(F.lit(1)).alias("keys"), F.sum(F.col("__p") * F.col("__q")).alias("cells")).first()
-        hot_stats = (hot["keys"], hot["cells"] or 0)
-    hot_keys, cells = hot_stats
+    if stats is None:
+        stats = tuple(x or 0 for x in counts.agg(*_output_stats(F.col(left_rows), F.col(right_rows), pairs_per_task)).first())
+    cells, pairs = stats
 
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
     r_keys = [f"__right_key{i}" for i in range(len(keys))]
 
-    if hot_keys == 0:
+    if pairs <= pairs_per_task:
         r = right.select(*[qcol(k).alias(a) for k, a in zip(keys, r_keys)], *[qcol(c) for c in right_cols])
         joined = left.join(r, null_safe_condition(keys, r_keys), "inner")
         return joined.select(*[qcol(c) for c in [*keys, *left_cols, *right_cols]])
 
-    plan = F.broadcast(grid) if hot_keys <= MAX_BROADCAST_HOT_KEYS else grid
     key_types = {f.name: f.dataType for f in left.schema.fields}
+    one = F.lit(1).cast("bigint")
 
     def tag(side: DataFrame, own: str, other: str, prefix: str) -> DataFrame:
-        with_grid = side.join(plan, null_safe_condition(keys, g_keys), "left").select(
-            *[qcol(c) for c in side.columns],
-            F.coalesce(F.col("__p"), F.lit(1)).alias("__p"),
-            F.coalesce(F.col("__q"), F.lit(1)).alias("__q"),
-        )
+        if cells:
+            with_grid = side.join(grid, null_safe_condition(keys, g_keys), "left").select(
+                *[qcol(c) for c in side.columns],
+                F.coalesce(F.col("__p"), one).alias("__p"),
+                F.coalesce(F.col("__q"), one).alias("__q"),
+            )
+        else:
+            with_grid = side.withColumns({"__p": one, "__q": one})
         own_n, other_n = ("__p", "__q") if own == "__i" else ("__q", "__p")
         row_hash = F.xxhash64(*[qcol(c) for c in side.columns])
         # Null-safe keys as plain columns (value with nulls replaced, plus a null flag), so
@@ -199,7 +202,7 @@ def product_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     # An explicit partition count: adaptive execution sizes partitions by input bytes and
     # would merge a hot key's cells back into one task when its rows are few but its
     # product is large; a shuffle with a given count is left as it is.
-    parts = max(_shuffle_partitions(left), int(cells))
+    parts = max(_shuffle_partitions(left), int(cells), int(pairs // pairs_per_task) + 1)
     lt = tag(left, "__i", "__j", "__l").repartition(parts, *part_cols("__l"))
     rt = tag(right, "__j", "__i", "__r")
     rt = rt.select(*[qcol(c) for c in right_cols], *part_cols("__r")).repartition(parts, *part_cols("__r"))
@@ -247,11 +250,12 @@ def outer_product(sides: Sequence[DataFrame], keys: str | Sequence[str], counts:
     ``prod(max(n_i, 1))`` rows. This equals chaining null-safe full outer joins, but a
     side missing a key is first given one null row for it, which turns the chain into
     inner products that :func:`product_join` can split when a key is hot.
+    ``counts``, if given, is read several times and should be materialized.
     Output: the keys, then each side's other columns in side order.
     """
     keys = _as_list(keys)
     names = list(count_names or [f"__n{i}" for i in range(len(sides))])
-    counts = materialize(counts if counts is not None else side_counts(sides, keys, names))
+    counts = counts if counts is not None else materialize(side_counts(sides, keys, names))
 
     filled = []
     for side, n in zip(sides, names):
@@ -268,11 +272,12 @@ def inner_product(sides: Sequence[DataFrame], keys: str | Sequence[str], counts:
     """Chained null-safe inner joins of several sides on shared keys, hot keys split.
 
     For a key present on every side with ``n_i`` rows each, ``prod(n_i)`` rows; a key
-    missing from any side gives none. Output: the keys, then each side's other columns.
+    missing from any side gives none. ``counts``, if given, is read several times and should
+    be materialized. Output: the keys, then each side's other columns.
     """
     keys = _as_list(keys)
     names = list(count_names or [f"__n{i}" for i in range(len(sides))])
-    counts = materialize(counts if counts is not None else side_counts(sides, keys, names))
+    counts = counts if counts is not None else materialize(side_counts(sides, keys, names))
     present = reduce(lambda a, b: a & b, [F.col(n) > 0 for n in names])
     return _chain(list(sides), keys, counts.where(present), names, floor=0, pairs_per_task=pairs_per_task)
 
@@ -283,17 +288,12 @@ def _chain(sides: list[DataFrame], keys: list[str], counts: DataFrame, names: Se
     for i in range(1, len(names)):
         left_n = reduce(lambda a, b: a * b, [F.greatest(F.col(s), F.lit(floor)) for s in names[:i]])
         steps.append((left_n, F.greatest(F.col(names[i]), F.lit(floor))))
-    # The hot keys of every step, counted in one pass over the per-key counts.
-    stats = []
-    for i, (left_n, right_n) in enumerate(steps):
-        p, q = _grid(left_n, right_n, pairs_per_task)
-        hot = p * q > 1
-        stats += [F.count(F.when(hot, F.lit(1))).alias(f"__k{i}"), F.sum(F.when(hot, p * q)).alias(f"__c{i}")]
-    row = counts.agg(*stats).first()
+    # The output of every step, summed in one pass over the per-key counts.
+    row = counts.agg(*[c for left_n, right_n in steps for c in _output_stats(left_n, right_n, pairs_per_task)]).first()
     result = sides[0]
     for i, ((left_n, right_n), side) in enumerate(zip(steps, sides[1:])):
         step_counts = counts.select(*[qcol(k) for k in keys], left_n.alias("__left_rows"),
                                     right_n.alias("__right_rows"))
         result = product_join(result, side, keys, step_counts, pairs_per_task=pairs_per_task,
-                              hot_stats=(row[f"__k{i}"], row[f"__c{i}"] or 0))
+                              stats=(row[2 * i] or 0, row[2 * i + 1] or 0))
     return result

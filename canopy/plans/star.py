@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from canopy.functions.text import normalize_name
 from canopy.operators.cleanse import fill_fact_sentinel, truncate_floats
 from canopy.operators.columns import drop_columns, project_columns, rename_columns
-from canopy.operators.joins import DEFAULT_PAIRS_PER_TASK, inner_product, left_lookup_join, outer_product, side_counts
+from canopy.operators.joins import (DEFAULT_PAIRS_PER_TASK, inner_product, left_lookup_join, materialize,
+                                    outer_product, side_counts)
 from canopy.plans.layers import staged_name
 from canopy.runs import run_parallel
 from canopy.schemas import OUTPUT_COLUMNS, WAREHOUSE_TABLES, source_schema
@@ -143,7 +144,7 @@ def fact_user_activities(my_plants: DataFrame, plantings: DataFrame, waterings:
     than from the (much larger) product.
     """
     sides = _activity_sides(my_plants, plantings, waterings)
-    counts = side_counts(sides, ACTIVITY_KEYS, ["owned", "planted", "watered"])
+    counts = materialize(side_counts(sides, ACTIVITY_KEYS, ["owned", "planted", "watered"]))
     product = outer_product(sides, ACTIVITY_KEYS, counts, ["owned", "planted", "watered"], pairs_per_task)
     ids = product.select("my_plant_id", "planting_history_id", "watering_history_id")
     with_counts = ids.withColumns({
@@ -186,7 +187,7 @@ def fact_plants_data(dim_plants_df: DataFrame, reminders: DataFrame, faqs: DataF
     is the number of plants with all four, counted from the per-plant counts.
     """
     children = _plant_children(dim_plants_df, reminders, faqs, instructions_with_plant, characteristics)
-    counts = side_counts(children, ["plant_id"], PLANT_CHILD_COUNTS)
+    counts = materialize(side_counts(children, ["plant_id"], PLANT_CHILD_COUNTS))
     product = inner_product(children, ["plant_id"], counts, PLANT_CHILD_COUNTS, pairs_per_task)
     complete = counts.where(" AND ".join(f"{n} > 0" for n in PLANT_CHILD_COUNTS))
     total = complete.select(F.count(F.lit(1))).scalar()

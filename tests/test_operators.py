@@ -173,6 +173,16 @@ def test_hot_key_product_is_spread_over_tasks(spark):
     assert out.where(F.col("k") != "hot").count() == 50
 
 
+def test_product_join_sizes_tasks_by_their_output(spark):
+    # 64 keys of 20 x 20 pairs each, just within the budget: none is split, yet no task may build many.
+    left = spark.range(64 * 20).select((F.col("id") % 64).alias("k"), F.col("id").alias("a"))
+    right = spark.range(64 * 20).select((F.col("id") % 64).alias("k"), F.col("id").alias("b"))
+    out = product_join(left, right, ["k"], pairs_per_task=400)
+    tasks = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(tasks) == 64 * 400
+    assert max(tasks) <= 6 * 400
+
+
 def test_grid_splits_only_keys_that_need_it(spark):
     from canopy.operators.joins import _grid
 
