@@ -42,7 +42,7 @@ def build_session(
     * RocksDB state for streaming deduplication, whose state grows with the stream.
     * Arrow batches of at most 2,000 values for the entity decoder, so batches of long
       article texts stay small in the Python workers.
-    * A checkpoint folder only when the cluster names none (tests, a laptop); checkpoint
+    * A temporary checkpoint folder for local sessions that name none; checkpoint
       files Spark wrote are removed once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -66,20 +66,24 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if not checkpoint_dir(spark, required=False):
-        folder = tempfile.mkdtemp(prefix="canopy-checkpoints-")
-        spark.sparkContext.setCheckpointDir(folder)
+    checkpoint_dir(spark)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder the cluster names for checkpoints and intermediate tables."""
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints and intermediate tables.
+
+    A local session that names none gets a new temporary folder. On a cluster that would put
+    each executor's files on its own disk, so there a missing setting is an error.
+    """
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder and required:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
-    return folder.rstrip("/") if folder else None
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        folder = tempfile.mkdtemp(prefix="canopy-checkpoints-")
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

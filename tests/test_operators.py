@@ -7,6 +7,7 @@ import itertools
 from collections import Counter
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -231,3 +232,22 @@ def test_column_operators_and_outer_join_suffixes(spark):
     out = full_outer_join(df, other, "id", suffixes=("_my_plants", "_planting"))
     assert out.columns == ["id", "name", "created_at_my_plants", "created_at_planting", "n"]
     assert rows(out) == [(1, "a", NOW, NOW, 5)]
+
+
+def test_missing_shared_folder_stops_a_cluster_but_not_a_local_session():
+    from types import SimpleNamespace
+
+    from canopy.session import checkpoint_dir
+
+    def session(master):
+        chosen = []
+        context = SimpleNamespace(master=master, getConf=dict, getCheckpointDir=lambda: None,
+                                  setCheckpointDir=chosen.append)
+        return SimpleNamespace(sparkContext=context), chosen
+
+    cluster, chosen = session("spark://made-up-host:7077")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(cluster)
+    assert chosen == []
+    local, chosen = session("local[2]")
+    assert checkpoint_dir(local) == chosen[0]
