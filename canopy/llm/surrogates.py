@@ -167,9 +167,11 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
 
     some = rows.where("n > 0").withColumn("pieces", F.split("text", _ANY, -1))
     female = F.get("pieces", F.col("at")).rlike(rf"\b(?:{_TITLES['f']})\.?\s$")
-    found = some.select("row", "pieces", F.posexplode("entities").alias("at", "entity")) \
+    some.select("row", "pieces", F.posexplode("entities").alias("at", "entity")) \
         .select("row", "at", "entity", F.when(female, "f").otherwise("m").alias("gender")) \
-        .withColumn("kind", _kind(F.col("entity"))).withColumn("same", _same(F.col("kind"), F.col("entity")))
+        .withColumn("kind", _kind(F.col("entity"))).withColumn("same", _same(F.col("kind"), F.col("entity"))) \
+        .write.parquet(f"{folder}/entities")
+    found = spark.read.parquet(f"{folder}/entities")
     distinct = found.groupBy("kind", "same").agg(F.min("entity").alias("entity"), F.min("gender").alias("gender"))
     turns = _turns(distinct, key, folder)
     gender = distinct.select("kind", "same", F.col("gender").alias("usual"))
