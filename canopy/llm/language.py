@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canopy.llm.hashed_text import distinct, span_hashes, text_slices, word_spans
+from canopy.llm.hashed_text import distinct, span_hasher, span_hashes, text_slices, word_spans
 
 #: Documents of each language that the model is fitted on, about.
 TRAINING_DOCUMENTS = 300
@@ -48,16 +48,24 @@ def vocabulary_hashes(model_path: str) -> np.ndarray:
 
 
 class _Lattice:
-    """The pieces that may stand at each place of some words; all arrays have a row per word."""
+    """The pieces that may stand at each place of some words.
+
+    All arrays have a row per word, the longest words first, so that a place deep in the words
+    only concerns the first ``reach`` of them. ``order`` tells which word a row is.
+    """
 
     def __init__(self, vocabulary: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self.order = np.argsort(starts - ends, kind="stable")
+        starts, ends = starts[self.order], ends[self.order]
         self.lengths = ends - starts
         self.longest = int(self.lengths.max(initial=0))
+        self.reach = np.searchsorted(-self.lengths, -np.arange(self.longest + 1), side="right")
         self.pieces = np.full((self.longest, LONGEST_PIECE + 1, len(starts)), -1, np.int32)
+        hashes = span_hasher(data)
         for at in range(self.longest):
             for size in range(1, min(LONGEST_PIECE, self.longest - at) + 1):
-                inside = np.flatnonzero(self.lengths >= at + size)
-                keys = span_hashes(data, starts[inside] + at, starts[inside] + at + size)
+                inside = slice(self.reach[at + size])
+                keys = hashes(starts[inside] + at, starts[inside] + at + size)
                 place = np.minimum(np.searchsorted(vocabulary, keys), len(vocabulary) - 1)
                 self.pieces[at, size, inside] = np.where(vocabulary[place] == keys, place, -1)
 
@@ -66,22 +74,24 @@ class _Lattice:
         total = np.zeros((self.longest + 1, len(self.lengths), *chance.shape[1:]), chance.dtype)
         total[0] = 1
         for end in range(1, self.longest + 1):
+            own = slice(self.reach[end])
             for size in range(1, min(LONGEST_PIECE, end) + 1):
-                total[end] += total[end - size] * chance[self.pieces[end - size, size]]
+                total[end, own] += total[end - size, own] * chance[self.pieces[end - size, size, own]]
         return total
 
     def expected(self, chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to occur in the words."""
         ahead = self.forward(chance)
         behind = np.zeros_like(ahead)
-        behind[self.lengths, np.arange(len(self.lengths))] = counts / ahead[self.lengths, np.arange(len(self.lengths))]
+        behind[self.lengths, np.arange(len(self.lengths))] = counts[self.order] / ahead[self.lengths, np.arange(len(self.lengths))]
         found = np.zeros(len(chance))
         for at in range(self.longest - 1, -1, -1):
             for size in range(1, min(LONGEST_PIECE, self.longest - at) + 1):
-                piece = self.pieces[at, size]
-                part = chance[piece] * behind[at + size]
-                behind[at] += part
-                found += np.bincount(piece % len(chance), part * ahead[at], len(chance))
+                own = slice(self.reach[at + size])
+                piece = self.pieces[at, size, own]
+                part = chance[piece] * behind[at + size, own]
+                behind[at, own] += part
+                found += np.bincount(piece % len(chance), part * ahead[at, own], len(chance))
         return found
 
 
@@ -96,7 +106,8 @@ class LanguageModel:
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log probability of each word in each language."""
         lattice = _Lattice(self.vocabulary, data, starts, ends)
-        total = lattice.forward(self.chances)[lattice.lengths, np.arange(len(starts))]
+        total = np.empty((len(starts), len(self.languages)))
+        total[lattice.order] = lattice.forward(self.chances)[lattice.lengths, np.arange(len(starts))]
         return np.log(np.maximum(total, 1e-300))
 
 
