@@ -6,7 +6,6 @@ Each stage takes ``(spark, docs, source_dir)`` and works on all that the one bef
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from canopy.llm import exact_dedup, jaccard_join, language, mixing, packing
 from canopy.llm.queries import SEQUENCE_TOKENS, source_weight, tokenizer_file
@@ -35,9 +34,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Place the token pieces of all documents in sequences; each piece has a checksum of its ids."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, 0, content=F.crc32("ids")) \
-        .withColumnRenamed("content", "ids_crc32")
+    """Place the token ids of all documents in sequences: a sequence is its pieces' ids by ``offset``."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, 0).withColumnRenamed("content", "ids")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from canopy.llm import (embedding_dedup, exact_dedup, jaccard_join, language, licenses, mixing, packing, quality,
                         surrogates, token_records)
 from canopy.session import fresh_dir
@@ -120,6 +121,17 @@ def test_packing(docs, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_pipeline_ends_in_sequences_of_ids(spark):
+    _, encode = tokenizer("byte_bpe_50k.json")
+    texts = ["one two", "three", "one two", "word " * 3000]
+    df = spark.createDataFrame([(len(t), t) for t in texts], "doc_id long, text string")
+    sequences = {}
+    for r in corpus_pipeline.pack_sequences(spark, df, "").orderBy("offset").collect():
+        sequences.setdefault(r.sequence_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert max(map(len, sequences.values())) <= 2048
+    assert sorted(i for own in sequences.values() for i in own) == sorted(i for t in texts for i in [*encode(t), 0])
+
+
 def test_token_records_round_trip(spark, docs, rows, empty):
     path, encode = tokenizer("word_bpe_49k.json")
     folder = fresh_dir(spark, "records")
