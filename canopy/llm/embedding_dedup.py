@@ -25,7 +25,7 @@ TRAINING_VECTORS = 8_000
 #: Vectors in a cell on average that the size of the codebooks aims at.
 CELL_VECTORS = 64
 
-#: Vectors of a cell that one task compares at a time.
+#: Vectors of a cell, and again of those that search it, that one task compares at a time.
 BLOCK_VECTORS = 4_000
 
 
@@ -81,8 +81,20 @@ def cells_for_recall(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine
     return min(every, int(np.quantile(rank, recall)) + 1)
 
 
+def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root``, the least place that links lead to from each place, after the links ``i`` to ``j`` are added."""
+    i, j = np.append(i, np.arange(len(root))), np.append(j, root)
+    while True:
+        before, least = root, np.minimum(root[i], root[j])
+        root = before.copy()
+        np.minimum.at(root, i, least)
+        np.minimum.at(root, j, least)
+        if (before == root).all():
+            return root
+
+
 def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links between the searching and the indexed vectors of one block of a cell."""
+    """Links between a block of searching and a block of indexed vectors of one cell."""
     asks, held = rows[rows["asks"]], rows[~rows["asks"]]
     if not len(asks) or not len(held):
         return pd.DataFrame({"node": [], "root": [], "links": []}).astype("int64")
@@ -90,8 +102,7 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     names = np.concatenate([asks["node"], held["node"]])
     copies_x, copies_y = asks["copies"].to_numpy(), held["copies"].to_numpy()
     other_way = {home: np.array([home not in c for c in held["visits"]]) for home in asks["home"].unique()}
-    root, links = names.copy(), np.zeros(len(names), np.int64)
-    near_rows, near_columns = [], []
+    root, links, linked = np.arange(len(names)), np.zeros(len(names), np.int64), np.zeros(len(names), bool)
     for at in range(0, len(x), 512):
         near = (x[at:at + 512] @ y.T >= cosine) & (asks["node"].to_numpy()[at:at + 512, None] != held["node"].to_numpy())
         links[at:at + 512][:len(near)] += near @ copies_y
@@ -99,19 +110,10 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
         unseen = np.stack([other_way[h] for h in asks["home"].iloc[at:at + 512]])
         links[len(x):] += copies_x[at:at + 512] @ (near & unseen)
         i, j = np.nonzero(near)
-        near_rows.append(i + at)
-        near_columns.append(j + len(x))
-    i, j = np.concatenate(near_rows), np.concatenate(near_columns)
-    while len(i):
-        before = root.copy()
-        least = np.minimum(root[i], root[j])
-        np.minimum.at(root, i, least)
-        np.minimum.at(root, j, least)
-        if (before == root).all():
-            break
-    linked = np.zeros(len(names), bool)
-    linked[i] = linked[j] = True
-    return pd.DataFrame({"node": names[linked], "root": root[linked], "links": links[linked]})
+        i, j = i + at, j + len(x)
+        linked[i] = linked[j] = True
+        root = _merge(root, i, j)
+    return pd.DataFrame({"node": names[linked], "root": names[root[linked]], "links": links[linked]})
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.998, id_col: str = "vec_id",
@@ -179,13 +181,25 @@ def _search(nodes: DataFrame, size: int, count: int, cosine: float, recall: floa
                 yield part.assign(home=order[:, 0], visits=list(order))
 
     placed = nodes.mapInPandas(visit, "node long, label string, vector array<double>, copies long, home int, visits array<int>")
-    # Cells with many vectors are cut into blocks; a search goes to each block of a cell.
-    blocks = F.floor(F.col("held") / BLOCK_VECTORS) + 1
-    full = placed.groupBy("label", F.col("home").alias("cell")).agg(F.count("*").alias("held"))
+    return compared_blocks(placed).groupBy("label", "cell", "block", "asking") \
+        .applyInPandas(lambda rows: _compare(rows, cosine), "node long, root long, links long")
+
+
+def compared_blocks(placed: DataFrame) -> DataFrame:
+    """The vectors that are compared with each other, by ``label``, ``cell``, ``block`` and ``asking``.
+
+    Both the vectors that a cell holds and those that search it are cut into blocks, and each block
+    of the one meets each of the other, so no group grows with its cell.
+    """
+    visits = placed.select("label", "home", F.explode("visits").alias("cell"))
+    full = visits.groupBy("label", "cell").agg(F.count_if(F.col("cell") == F.col("home")).alias("held"), F.count("*").alias("asked")) \
+        .where("held > 0").select("label", "cell", *[(F.floor(F.col(c) / BLOCK_VECTORS) + 1).alias(f"{c}_blocks") for c in ("held", "asked")])
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
     held = placed.withColumn("cell", F.col("home")).join(full, ["label", "cell"]) \
-        .select("label", "cell", F.pmod("node", blocks).alias("block"), "node", "copies", "home", "vector", "visits", F.lit(False).alias("asks"))
+        .select("label", "cell", F.pmod("node", "held_blocks").alias("block"), every("asked_blocks").alias("asking"),
+                "node", "copies", "home", "vector", "visits", F.lit(False).alias("asks"))
     asks = placed.withColumn("cell", F.explode("visits")).join(full, ["label", "cell"]) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
-        .select("label", "cell", "block", "node", "copies", "home", "vector", F.lit(None).cast("array<int>").alias("visits"), F.lit(True).alias("asks"))
-    return held.union(asks).groupBy("label", "cell", "block") \
-        .applyInPandas(lambda rows: _compare(rows, cosine), "node long, root long, links long")
+        .withColumn("block", every("held_blocks")) \
+        .select("label", "cell", "block", F.pmod("node", "asked_blocks").alias("asking"),
+                "node", "copies", "home", "vector", F.lit(None).cast("array<int>").alias("visits"), F.lit(True).alias("asks"))
+    return held.union(asks)

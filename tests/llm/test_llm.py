@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -199,6 +201,29 @@ def test_similar_vectors(spark):
     assert embedding_dedup.link_vectors(df.limit(0)).count() == 0
 
 
+def test_no_group_of_similar_vectors_is_compared_at_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 50)
+    groups, cut = [], embedding_dedup.compared_blocks
+    monkeypatch.setattr(embedding_dedup, "compared_blocks", lambda placed: groups.append(cut(placed)) or groups[-1])
+    x = np.random.default_rng(6).normal(size=(400, 8)) * 0.01 + 1
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = embedding_dedup.link_vectors(df, recall=1.0).collect()
+    assert {r.component_id for r in got} == {0} and {r.n_links for r in got} == {399}
+    sizes = groups[0].groupBy("label", "cell", "block", "asking").agg(F.count_if("asks").alias("a"), F.count_if(~F.col("asks")).alias("b"))
+    assert sizes.agg(F.max(F.greatest("a", "b"))).first()[0] < 100
+
+
+def test_memory_of_dense_links():
+    x = np.random.default_rng(7).normal(size=(3000, 4)) * 0.01 + 1
+    rows = pd.DataFrame({"node": [*range(3000)] * 2, "copies": 1, "home": 0, "vector": [*x, *x], "visits": [[0]] * 6000,
+                         "asks": np.arange(6000) < 3000})
+    tracemalloc.start()
+    links = embedding_dedup._compare(rows, 0.93)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(links["root"]) == {0} and links["links"].sum() == 3000 * 2999 and most < 250e6
+
+
 def test_languages(spark, empty):
     # Made-up sentences of two languages.
     words = {"en": "the and with that from this have were which there", "de": "der und mit dass von dies haben waren welche dort"}
