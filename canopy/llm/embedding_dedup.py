@@ -75,10 +75,12 @@ def cells_for_recall(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine
     aside = rng.normal(size=x.shape)
     aside -= (aside * x).sum(1, keepdims=True) * x
     partners = cosine * x + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
-    every = len(books[0]) * len(books[1])
-    home = visit_order(partners, books, 1)
-    rank = (visit_order(x, books, every) == home).argmax(1)
-    return min(every, int(np.quantile(rank, recall)) + 1)
+    half = x.shape[1] // 2
+    first, second = _distances(x[:, :half], books[0]), _distances(x[:, half:], books[1])
+    home = visit_order(partners, books, 1)[:, 0]
+    # One vector at a time, so only one distance per cell is in memory, and nothing is sorted.
+    rank = [np.count_nonzero(a[:, None] + b < a[h // len(b)] + b[h % len(b)]) for a, b, h in zip(first, second, home)]
+    return int(np.quantile(rank, recall)) + 1
 
 
 def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:

@@ -224,6 +224,31 @@ def test_memory_of_dense_links():
     assert set(links["root"]) == {0} and links["links"].sum() == 3000 * 2999 and most < 250e6
 
 
+def test_memory_of_large_grids():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(1000, 4))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tracemalloc.start()
+    embedding_dedup.cells_for_recall(x, (rng.normal(size=(250, 2)), rng.normal(size=(250, 2))), 0.93, 0.99)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 50e6
+
+
+def test_rank_of_home_cells():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(200, 6))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    books = rng.normal(size=(7, 3)), rng.normal(size=(5, 3))
+    cells = embedding_dedup.cells_for_recall(x, books, 0.9, 1.0)
+    aside = np.random.default_rng(5).normal(size=x.shape)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    partners = 0.9 * x + np.sqrt(1 - 0.81) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    home = embedding_dedup.visit_order(partners, books, 1)
+    met = lambda n: (embedding_dedup.visit_order(x, books, n) == home).any(1).all()
+    assert met(cells) and (cells == 1 or not met(cells - 1))
+
+
 def test_languages(spark, empty):
     # Made-up sentences of two languages.
     words = {"en": "the and with that from this have were which there", "de": "der und mit dass von dies haben waren welche dort"}
