@@ -17,11 +17,15 @@ from canopy.functions.time import parse_timestamp as parse_timestamp_fn
 from canopy.operators import cleanse as ops
 from canopy.operators.distinct import approx_distinct_counts, attach_distinct_counts as attach_counts
 from canopy.operators.joins import left_lookup_join as lookup_join
+from canopy.operators.overlap import closest_companions
 from canopy.operators.profile import profile_table as profile
 from canopy.plans import star
 from canopy.plans.layers import raw_table, staged_from_source, staged_name
+from canopy.plans.links import check_links
 from canopy.plans.reports import daily_watering_activity as daily_activity
 from canopy.plans.reports import duplicate_report, plant_popularity as popularity, profile_tables
+from canopy.plans.retention import user_retention as retention
+from canopy.plans.watering_reports import late_arrivals, overdue_waterings as overdue
 from canopy.runs import run_parallel
 from canopy.schemas import APP_TABLES
 from canopy.session import DEFAULT_NOW, fresh_dir
@@ -408,3 +412,34 @@ def plant_fanout_by_plant(spark: SparkSession, source_dir: str, now=DEFAULT_NOW)
 def inner_fanout_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every reminder paired with every FAQ of the same plant, raw rows as they are."""
     return star.inner_fanout_join(_src(spark, source_dir, "plant_reminders"), _src(spark, source_dir, "plant_faqs"))
+
+
+# Reports over the source tables.
+
+def watering_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, how many watering events arrived after later ones, and by how much."""
+    return late_arrivals(_src(spark, source_dir, "watering_histories"))
+
+
+def overdue_waterings(spark: SparkSession, source_dir: str, as_of="2026-07-01 00:00:00") -> DataFrame:
+    """Owned plants that the catalog's advice would have watered before ``as_of``."""
+    return overdue(*[_src(spark, source_dir, n) for n in ("user_plants", "watering_histories", "plant_reminders")], as_of)
+
+
+def plant_companions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each catalog plant, the ten plants most typically owned by the same users."""
+    catalog = _src(spark, source_dir, "plants").select(F.col("id").alias("plant_id"))
+    owned = _src(spark, source_dir, "user_plants").join(catalog, "plant_id", "left_semi")
+    return closest_companions(owned, "user_id", "plant_id") \
+        .withColumnsRenamed({"item": "plant_id", "companion": "companion_id"})
+
+
+def broken_links_report(spark: SparkSession, source_dir: str, broken_rows: str | None = None) -> DataFrame:
+    """Missing and broken links between the app's tables; rows to mend are listed in ``broken_rows``."""
+    return check_links({n: _src(spark, source_dir, n) for n in APP_TABLES}, broken_rows or fresh_dir(spark, "broken-links"))
+
+
+def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sign-up month, how many users are still active in the months after."""
+    return retention(_src(spark, source_dir, "users"),
+                     [_src(spark, source_dir, n) for n in ("user_plants", "user_plant_histories", "watering_histories")])

@@ -1,7 +1,8 @@
 """Pipeline plans: the raw and staged layers, the star schema, reports and the full refresh."""
 
 from canopy.plans.layers import database_snapshot, raw_table, stage_tables, staged_name, staged_table
-from canopy.plans.refresh import refresh_warehouse, run_folder
+from canopy.plans.erasure import erase_accounts
+from canopy.plans.refresh import layer_folders, refresh_warehouse
 from canopy.plans.reports import duplicate_report, profile_tables
 from canopy.plans.star import build_star_schema
 
@@ -9,10 +10,11 @@ __all__ = [
     "build_star_schema",
     "database_snapshot",
     "duplicate_report",
+    "erase_accounts",
+    "layer_folders",
     "profile_tables",
     "raw_table",
     "refresh_warehouse",
-    "run_folder",
     "stage_tables",
     "staged_name",
     "staged_table",

@@ -232,18 +232,28 @@ def _staged_table(spark: SparkSession, staged: LayerFolder, present: set[str], n
     raise ValueError(f"the staged table {staged_name(name)} is missing; no warehouse table was written from it")
 
 
+#: Final tables that hold rows of single accounts.
+ACCOUNT_OUTPUTS = ("dim_users", "dim_my_plants", "dim_planting_histories", "dim_watering_histories",
+                   "dim_customize_watering_reminders", "fact_user_activities")
+
+
 def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str,
-                      pairs_per_task: int = DEFAULT_PAIRS_PER_TASK, parallelism: int = 8) -> DataFrame:
+                      pairs_per_task: int = DEFAULT_PAIRS_PER_TASK, parallelism: int = 8,
+                      staged_names: Iterable[str] | None = None,
+                      outputs: Iterable[str] = WAREHOUSE_TABLES) -> DataFrame:
     """Write the 13 warehouse tables from the staged layer; report ``table_name, rows``.
 
     Tables are written side by side; each fact starts once its own dimensions are
     written and reads them back instead of recomputing them. An optional table that is
     missing gives an empty output with the declared columns; any other missing table is an
-    error raised before anything is written.
+    error raised before anything is written. ``staged_names`` lists the staged tables to use
+    (by default all that the folder holds). ``outputs`` limits what is written and reported;
+    a fact needs its dimensions in the final folder, written now or earlier.
     """
     staged = LayerFolder(spark, staged_folder)
     final = LayerFolder(spark, final_folder)
-    present = set(staged.names())
+    present = set(staged.names() if staged_names is None else staged_names)
+    wanted = set(outputs)
 
     def s(name: str) -> DataFrame:
         return _staged_table(spark, staged, present, name)
@@ -252,27 +262,25 @@ def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str
         s(name)
     users = dim_users(s("users"))
 
-    def write(name: str, build) -> None:
-        final.write(name, build())
+    def write_all(builds: dict) -> None:
+        run_parallel([(lambda n=n, b=b: final.write(n, b())) for n, b in builds.items() if n in wanted], parallelism)
 
     def activity_branch() -> None:
-        run_parallel([
-            lambda: write("dim_my_plants", lambda: dim_my_plants(s("user_plants"), users, s("plants"))),
-            lambda: write("dim_planting_histories",
-                          lambda: dim_planting_histories(s("user_plant_histories"), users)),
-            lambda: write("dim_watering_histories",
-                          lambda: dim_watering_histories(s("watering_histories"), users, s("plants"))),
-        ], 3)
-        write("fact_user_activities", lambda: fact_user_activities(
+        write_all({
+            "dim_my_plants": lambda: dim_my_plants(s("user_plants"), users, s("plants")),
+            "dim_planting_histories": lambda: dim_planting_histories(s("user_plant_histories"), users),
+            "dim_watering_histories": lambda: dim_watering_histories(s("watering_histories"), users, s("plants")),
+        })
+        write_all({"fact_user_activities": lambda: fact_user_activities(
             final.read("dim_my_plants"), final.read("dim_planting_histories"),
-            final.read("dim_watering_histories"), pairs_per_task))
+            final.read("dim_watering_histories"), pairs_per_task)})
 
     def plant_branch() -> None:
-        write("dim_plants", lambda: dim_plants(s("plants"), s("plant_categories")))
-        write("fact_plants_data", lambda: fact_plants_data(
+        write_all({"dim_plants": lambda: dim_plants(s("plants"), s("plant_categories"))})
+        write_all({"fact_plants_data": lambda: fact_plants_data(
             final.read("dim_plants"), s("plant_reminders"), s("plant_faqs"),
             plant_instructions_with_sections(s("plant_instructions"), s("plant_instruction_categories")),
-            s("plant_characteristics"), pairs_per_task))
+            s("plant_characteristics"), pairs_per_task)})
 
     others = {
         "dim_admins": lambda: dim_admins(s("admins")),
@@ -286,9 +294,9 @@ def build_star_schema(spark: SparkSession, staged_folder: str, final_folder: str
         "dim_plant_characteristics": lambda: dim_plant_characteristics(s("plant_characteristics")),
     }
     # Each fact waits only for its own dimensions, which it reads back once written.
-    run_parallel([activity_branch, plant_branch, *[(lambda n=n, b=b: write(n, b)) for n, b in others.items()]],
+    run_parallel([activity_branch, plant_branch, *[(lambda n=n, b=b: write_all({n: b})) for n, b in others.items()]],
                  parallelism)
-    return row_counts({n: final.read(n) for n in WAREHOUSE_TABLES})
+    return row_counts({n: final.read(n) for n in WAREHOUSE_TABLES if n in wanted})
 
 
 __all__ = [

@@ -404,3 +404,61 @@ DAILY_WATERING_ACTIVITY_SQL = (
     "count(DISTINCT CASE WHEN user_id <> 0 THEN user_id END) AS users, "
     "count(DISTINCT CASE WHEN plant_id <> 0 THEN plant_id END) AS plants "
     "FROM (SELECT DISTINCT * FROM watering_histories) GROUP BY CAST(created_at AS DATE)")
+
+WATERING_LATE_ARRIVALS_SQL = """
+WITH e AS (SELECT id, max(created_at) AS created_at FROM watering_histories GROUP BY id),
+     l AS (SELECT created_at, max(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+           FROM e)
+SELECT CAST(created_at AS DATE) AS day, count(*) AS events, count(*) FILTER (latest > created_at) AS late_events,
+       (max(epoch_us(latest) - epoch_us(created_at)) FILTER (latest > created_at) // 1000000)::BIGINT AS max_delay_seconds
+FROM l GROUP BY ALL"""
+
+OVERDUE_WATERINGS_SQL = """
+WITH advice AS (
+       SELECT plant_id, min(CASE lower(each) WHEN 'day' THEN 1 WHEN 'week' THEN 7 WHEN 'month' THEN 30 END * 86400
+                            // watering_frequency) AS seconds
+       FROM plant_reminders WHERE watering_frequency >= 1 GROUP BY plant_id),
+     latest AS (SELECT user_id, plant_id, max(created_at) AS at FROM watering_histories GROUP BY ALL),
+     owned AS (SELECT DISTINCT ON (id) * FROM user_plants),
+     due AS (SELECT o.id AS my_plant_id, o.user_id, o.plant_id, greatest(o.last_watered_at, l.at) AS last_watered_at,
+                    coalesce(greatest(o.last_watered_at, l.at), o.created_at) + to_seconds(a.seconds) AS due_at
+             FROM owned o JOIN advice a ON a.plant_id = o.plant_id AND a.seconds IS NOT NULL
+             LEFT JOIN latest l ON l.user_id = o.user_id AND l.plant_id = o.plant_id)
+SELECT * FROM due WHERE due_at < TIMESTAMP '2026-07-01 00:00:00'"""
+
+PLANT_COMPANIONS_SQL = """
+WITH o AS (SELECT DISTINCT user_id, plant_id FROM user_plants
+           WHERE user_id IS NOT NULL AND plant_id IN (SELECT id FROM plants)),
+     n AS (SELECT plant_id, count(*) AS owners FROM o GROUP BY plant_id),
+     p AS (SELECT a.plant_id, b.plant_id AS companion_id, count(*) AS shared_owners
+           FROM o a JOIN o b ON a.user_id = b.user_id AND a.plant_id <> b.plant_id GROUP BY ALL),
+     s AS (SELECT p.*, shared_owners / (x.owners + y.owners - shared_owners) AS similarity
+           FROM p JOIN n x ON x.plant_id = p.plant_id JOIN n y ON y.plant_id = p.companion_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY plant_id ORDER BY similarity DESC, companion_id) AS rank FROM s)
+SELECT plant_id, rank, companion_id, shared_owners, similarity FROM r WHERE rank <= 10"""
+
+
+def _link_sql(table: str, column: str, target: str) -> str:
+    return (f"SELECT {lit(table)} AS table_name, {lit(column)} AS column_name, count(*) AS rows, "
+            f"count(*) FILTER ({column} IS NULL) AS missing_links, "
+            f"count(*) FILTER ({column} NOT IN (SELECT id FROM {target})) AS broken_links FROM {table}")
+
+
+BROKEN_LINKS_REPORT_SQL = " UNION ALL ".join(
+    [_link_sql(t, "user_id", "users") for t in
+     ("user_plants", "user_plant_histories", "watering_histories", "customize_watering_reminders")]
+    + [_link_sql(t, "plant_id", "plants") for t in
+       ("user_plants", "watering_histories", "customize_watering_reminders", "plant_reminders", "plant_faqs",
+        "plant_instructions", "plant_characteristics")]
+    + [_link_sql("plants", "plant_category_id", "plant_categories"),
+       _link_sql("plant_instructions", "instruction_category_id", "plant_instruction_categories")])
+
+USER_RETENTION_SQL = f"""
+WITH u AS (SELECT id, date_trunc('month', created_at)::DATE AS cohort_month FROM users WHERE created_at IS NOT NULL),
+     a AS (SELECT user_id, created_at AS done FROM user_plants UNION ALL SELECT user_id, created_at FROM watering_histories
+           UNION ALL SELECT user_id, {parse_sql("created_at")} FROM user_plant_histories),
+     m AS (SELECT cohort_month, datediff('month', cohort_month, done::DATE) AS months_since, count(DISTINCT id) AS active_users
+           FROM u JOIN a ON a.user_id = u.id AND done >= cohort_month GROUP BY ALL),
+     c AS (SELECT cohort_month, count(*) AS cohort_users FROM u GROUP BY ALL)
+SELECT cohort_month, months_since, cohort_users, active_users, active_users / cohort_users AS active_share
+FROM m JOIN c USING (cohort_month)"""

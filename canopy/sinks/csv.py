@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from canopy.sources.csv import TIME_FORMAT
 
@@ -25,7 +27,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
     Null and the empty string are both written as an empty field, so both read back as
     null; times keep milliseconds. Fields with a comma, quote or line break are quoted.
-    Each partition becomes one part file, so the write stays parallel.
+    Each partition becomes one part file, so the write stays parallel. In a table of one column
+    an empty field would be an empty line, which readers skip, so it is written as ``""``.
     """
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    options = CSV_WRITE_OPTIONS
+    if len(df.columns) == 1:
+        c, t = df.columns[0], df.schema[0].dataType
+        text = F.date_format(f"`{c}`", TIME_FORMAT) if isinstance(t, (TimestampType, TimestampNTZType)) \
+            else F.col(f"`{c}`").cast("string")
+        df, options = df.select(F.coalesce(text, F.lit("")).alias(c)), options | {"emptyValue": '""'}
+    df.write.mode(mode).options(**options).csv(path)
     return path

@@ -1,19 +1,23 @@
 """Sources: Parquet table folders, CSV file sets and JDBC databases."""
 
 from canopy.sources.csv import csv_tables, read_csv, read_csv_directory, row_counts
+from canopy.sources.exports import ExportFolder, read_export
 from canopy.sources.jdbc import JdbcDatabase, jdbc_bounds, list_jdbc_tables, read_jdbc_table
-from canopy.sources.tables import LayerFolder, ParquetFolder, list_folder, read_source_table
+from canopy.sources.tables import LayerFolder, ParquetFolder, as_declared, list_folder, read_source_table
 
 __all__ = [
+    "ExportFolder",
     "JdbcDatabase",
     "LayerFolder",
     "ParquetFolder",
+    "as_declared",
     "csv_tables",
     "jdbc_bounds",
     "list_folder",
     "list_jdbc_tables",
     "read_csv",
     "read_csv_directory",
+    "read_export",
     "read_jdbc_table",
     "read_source_table",
     "row_counts",

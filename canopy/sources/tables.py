@@ -8,6 +8,7 @@ code works on a laptop and on a cluster.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.schemas import source_schema
 
@@ -67,6 +68,18 @@ class LayerFolder:
         return self.path(name)
 
 
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """A table's columns in their declared types, where the source reports others.
+
+    Databases report 0/1 flags as booleans or narrow integers; they become whole numbers again
+    (true 1, false 0, null stays null). Columns and tables without a declaration stay as they are.
+    """
+    declared = source_schema(name)
+    types = {f.name.lower(): f.dataType for f in declared.fields} if declared is not None else {}
+    return df.select(*[
+        F.col(f"`{f.name}`").cast(types.get(f.name.lower(), f.dataType)).alias(f.name) for f in df.schema.fields])
+
+
 def read_source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One source table of a Parquet folder, checked against its declared columns when known."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

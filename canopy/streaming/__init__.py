@@ -1,5 +1,6 @@
-"""Structured Streaming ingestion of watering events into the raw layer and the dimension."""
+"""Structured Streaming ingestion of watering events into the raw layer, the dimension and the activity fact."""
 
+from canopy.streaming.activity import read_activity_fact, start_activity_fact, stream_activity_fact
 from canopy.streaming.watering import (
     raw_stream,
     read_event_stream,
@@ -7,4 +8,5 @@ from canopy.streaming.watering import (
     stream_watering_dim,
 )
 
-__all__ = ["raw_stream", "read_event_stream", "stream_raw_table", "stream_watering_dim"]
+__all__ = ["raw_stream", "read_activity_fact", "read_event_stream", "start_activity_fact", "stream_activity_fact",
+           "stream_raw_table", "stream_watering_dim"]

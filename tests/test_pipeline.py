@@ -11,9 +11,9 @@ from canopy import jobs
 from canopy.plans import (
     build_star_schema,
     database_snapshot,
+    layer_folders,
     raw_table,
     refresh_warehouse,
-    run_folder,
     stage_tables,
     staged_table,
 )
@@ -71,7 +71,6 @@ def test_refresh_is_repeatable(spark, sf0001):
     second = report(refresh_warehouse(spark, source, lake, warehouse))
     assert first == second
     assert sorted(map(tuple, warehouse.read("fact_user_activities").collect())) == fact
-    assert run_folder(lake, "2024-07-01 00:00:00").endswith("snapshot=20240701T000000")
 
 
 def test_refresh_leaves_no_table_of_an_earlier_run(spark, sf0001):
@@ -83,8 +82,11 @@ def test_refresh_leaves_no_table_of_an_earlier_run(spark, sf0001):
     warehouse = Warehouse(spark, root=f"{lake}/warehouse")
     refresh_warehouse(spark, ParquetFolder(spark, with_admins), lake, warehouse)
     assert warehouse.read("dim_admins").count() == 1
-    refresh_warehouse(spark, ParquetFolder(spark, tables), lake, warehouse)
+    refresh_warehouse(spark, ParquetFolder(spark, tables), lake, warehouse, "2024-08-01 00:00:00")
     assert warehouse.read("dim_admins").count() == 0
+    raw, staged, final = layer_folders(lake)
+    for folder, name in ((raw, "admins"), (staged, "dim_admins"), (final, "dim_admins")):
+        assert LayerFolder(spark, folder).read(name).count() == 0
 
 
 def test_missing_table_stops_the_model(spark, sf0001):
@@ -146,9 +148,9 @@ def test_restart_after_a_stop_matches_a_clean_run(spark, sf0001):
     clean = Warehouse(spark, root=f"{clean_lake}/warehouse")
     refresh_warehouse(spark, source, clean_lake, clean, now)
     # A run stopped after its snapshot and part of its staging, then started again.
-    partial = run_folder(stopped_lake, now)
-    database_snapshot(spark, source, f"{partial}/raw", now)
-    stage_tables(spark, f"{partial}/raw", f"{partial}/staged", now, names=["users", "plants"])
+    raw, staged, _ = layer_folders(stopped_lake)
+    database_snapshot(spark, source, raw, now)
+    stage_tables(spark, raw, staged, now, names=["users", "plants"])
     resumed = Warehouse(spark, root=f"{stopped_lake}/warehouse")
     report = refresh_warehouse(spark, source, stopped_lake, resumed, now)
     for name in WAREHOUSE_TABLES:
