@@ -1,8 +1,8 @@
 """The operators applied to whole tables of a folder, with the parameters used in production.
 
 Each function takes ``(spark, source_dir)``; the folder holds ``documents.parquet`` (doc_id, text,
-lang, source, n_chars), ``labels.parquet`` (doc_id, quality) and ``embeddings.parquet`` (vec_id,
-embedding, label). Tokenizer files are taken from the folder in ``TOKENIZER_DIR``.
+lang, source, n_chars), ``labels.parquet`` (doc_id, quality), ``embeddings.parquet`` (vec_id, embedding, label) and
+``benchmark.parquet`` (item_id, text). Tokenizer files are taken from the folder in ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import (embedding_dedup, exact_dedup, jaccard_join, language, licenses, mixing, packing, quality,
-                        surrogates, token_records)
+                        ranked_search, surrogates, token_records)
 from canopy.session import fresh_dir
 
 #: The weights that sources have in a mix, by their place in code point order, repeating.
@@ -95,3 +95,8 @@ def token_record_digest(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     return mixing.mix_sources(_documents(spark, source_dir), source_weight()).drop("source", "order")
+
+
+def best_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
