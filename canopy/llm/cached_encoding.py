@@ -39,11 +39,15 @@ def _wide_space_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class CachedEncoder:
-    """Encodes columns of texts with a tokenizer file; strings of special tokens count as text."""
+    """Encodes columns of texts with a tokenizer file, to the same ids as whole texts get.
+
+    Texts near one that holds the string of an added token, such as ``<|endoftext|>``, are encoded
+    whole, because no piece may end inside it.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         normalizer = self._tokenizer.normalizer
         self._lower = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self._clear()
@@ -68,7 +72,14 @@ class CachedEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids of the rows from there on, each row's offsets into them), slice by slice."""
-        for row, _, data, offsets in text_slices(column):
+        for row, end, data, offsets in text_slices(column):
+            lower = data.tobytes().lower()
+            if any(token in lower for token in self._added):
+                found = self._tokenizer.encode_batch_fast([t or "" for t in column.slice(row, end - row).to_pylist()],
+                                                          add_special_tokens=False)
+                ids = [np.array(e.ids, np.uint32) for e in found]
+                yield row, np.concatenate(ids), np.concatenate([[0], np.cumsum([len(i) for i in ids])])
+                continue
             space = SPACE[data]
             cut = np.zeros(len(data) + 1, bool)
             cut[1:-1] = space[1:] & ~space[:-1]
