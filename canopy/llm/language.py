@@ -127,12 +127,13 @@ def fit_languages(labelled: DataFrame, model_path: str, text_col: str = "text",
     """Fit piece probabilities on about ``documents`` whole texts of each language.
 
     Rows without a label are left out. The sample is chosen by a hash of the text, so reruns agree.
+    Without any labelled row the model knows no language.
     """
     rows = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"),
                                                               F.col(text_col).cast("string").alias("text"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled documents to learn languages from")
+        return LanguageModel([], np.zeros(0, np.uint64), np.zeros((1, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))])
     chosen = rows.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     sample = chosen.toArrow()
@@ -159,14 +160,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """The most probable language of every whole text, from the text alone.
 
     Returns ``doc_id``, ``lang_pred`` (``und`` when the text is null or has no letter) and
-    ``score``, the language's share of the total probability (0 for ``und``).
+    ``score``, the language's share of the total probability (0 for ``und``). A model that knows no
+    language gives ``und`` for every text.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return _identify(rows, model, 1, [0]).toDF("doc_id", "lang_pred", "score")
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents whose language can be told, with all their columns."""
+    """The documents whose language can be told, with all their columns.
+
+    With a model that knows no language, those with a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = _identify(docs, model, docs.columns.index(text_col), list(range(len(docs.columns))))
     lang = f"c{len(docs.columns)}"
     return found.where(F.col(lang) != UNDETERMINED).drop(lang, f"c{len(docs.columns) + 1}").toDF(*docs.columns)
@@ -174,6 +181,9 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
 def _identify(docs: DataFrame, model: LanguageModel, text_at: int, carry: list[int]) -> DataFrame:
     """The columns at ``carry``, the language and its score, named ``c0`` and so on."""
+    if not model.languages:
+        return docs.select(*[F.col(f"`{docs.columns[k]}`") for k in carry], F.lit(UNDETERMINED), F.lit(0.0)) \
+            .toDF(*[f"c{k}" for k in range(len(carry) + 2)])
     languages = np.array([*model.languages, UNDETERMINED], object)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +191,7 @@ def _identify(docs: DataFrame, model: LanguageModel, text_at: int, carry: list[i
         values = np.zeros((1 << _SLOT_BITS, len(model.languages)), np.float32)
         for batch in batches:
             texts, best, sure = batch.column(text_at), [], []
-            for row, end, data, offsets in text_slices(texts, 1 << 19):
+            for row, end, data, offsets in text_slices(texts, 1 << 18):
                 starts, ends, bounds = _letter_runs(data, offsets)
                 keys = span_hashes(data, starts, ends) | np.uint64(1)
                 slot = (keys >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)

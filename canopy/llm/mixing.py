@@ -107,10 +107,11 @@ def mixed_documents(docs: DataFrame, weight: Column, share: float = 1.0, repeats
                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix takes it.
 
-    Documents are taken whole: the words that the mix takes are rounded to full copies.
+    Documents are taken whole: the words that the mix takes are rounded to full copies. One without
+    words is never taken.
     """
     mix = mix_sources(docs, weight, share, repeats, id_col, text_col, source_col)
-    copies = mix.groupBy("order").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).where("copies > 0")
+    copies = mix.groupBy("order").agg(F.round(F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))).cast("int").alias("copies")).where("copies > 0")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.xxhash64(id_col, text_col).alias("order"))
     return rows.join(copies, "order").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 

@@ -29,15 +29,16 @@ _TEXT_FEATURES, _PAGE_FEATURES = 2048, 256
 
 
 def text_features(column: pa.Array) -> np.ndarray:
-    """Square roots of the shares of hashed character triples, a row per text."""
+    """Square roots of the shares of hashed byte triples, a row per text; none for under three bytes."""
     parts = []
     for _, _, data, offsets in text_slices(column):
         rows = len(offsets) - 1
         wide = data.astype(np.uint32)
         triples = (wide[:-2] * 0x9E3779B1 + wide[1:-1] * 0x85EBCA77 + wide[2:] * 0xC2B2AE3D) if len(data) > 2 else wide[:0]
         slot = ((triples ^ (triples >> 15)) * np.uint32(0x2C1B3C6D)) >> np.uint32(21)
-        row = np.repeat(np.arange(rows), np.diff(offsets))[:len(slot)]
-        counts = np.bincount(row * _TEXT_FEATURES + slot, minlength=rows * _TEXT_FEATURES).reshape(rows, _TEXT_FEATURES)
+        row = np.repeat(np.arange(rows), np.diff(offsets))
+        inside = row[:len(slot)] == row[2:]
+        counts = np.bincount(row[:len(slot)][inside] * _TEXT_FEATURES + slot[inside], minlength=rows * _TEXT_FEATURES).reshape(rows, _TEXT_FEATURES)
         parts.append(np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)).astype(np.float32))
     return np.concatenate(parts) if parts else np.zeros((0, _TEXT_FEATURES), np.float32)
 
@@ -148,8 +149,8 @@ def score_quality(docs: DataFrame, model: QualityModel, page_cols: tuple[str, ..
     """Score every whole text: one row per document.
 
     Returns ``doc_id``, ``score`` (probability of good quality), ``text_vote`` and ``page_vote`` (log
-    odds of either view) and ``kept`` (score of at least ``threshold``). A null or empty text
-    scores 0.
+    odds of either view) and ``kept`` (score of at least ``threshold``). A null text and one of under
+    three bytes score 0.
     """
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
