@@ -8,6 +8,7 @@ lang, source, n_chars), ``labels.parquet`` (doc_id, quality), ``embeddings.parqu
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +55,11 @@ def license_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def private_texts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with surrogates for its personal data."""
-    return surrogates.replace_personal_data(_documents(spark, source_dir), os.environ.get("SURROGATE_KEY", "canopy"))
+    """Every document with surrogates for its personal data.
+
+    They depend on the secret in ``SURROGATE_KEY``; without it, each run has a secret of its own.
+    """
+    return surrogates.replace_personal_data(_documents(spark, source_dir), os.environ.get("SURROGATE_KEY") or token_hex())
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,10 +23,11 @@ _CARD = r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,4}|\d{4}[ -]\d{6}[ -]\d{5}"
 #: What counts as an entity, by kind; the first kind that matches at a place is taken.
 PATTERNS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=\b(?:token|password|passwd|secret|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{8,}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=\b(?i:token|password|passwd|secret|api_key)\s{0,2}[=:]\s{0,2}[\"']?)(?=[_+/-]*[0-9A-Za-z])[\w+/-]{8,}",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": rf"(?<![\d-])(?:{_CARD})(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+             r"|\+(?=(?:[ .()-]{0,2}\d){9,15}(?!\d))\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,5})(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"(?<=\b(?:{'|'.join(_TITLES.values())})\.?\s)\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
@@ -41,7 +42,7 @@ GIVEN = {
 SCRIPTS = {"Latin": ("bdfgklmnprstv", "aeiou"), "Cyrillic": ("бвгдзклмнпрст", "аеиоу"), "Greek": ("βγδκλμνπρστ", "αειου")}
 
 _ANY = "|".join(PATTERNS.values())
-_HINT = r"[@\d]|AKIA|token|passw|secret|api_key|\b(?:" + "|".join(_TITLES.values()) + r")\b"
+_HINT = r"[@\d]|AKIA|(?i:token|passw|secret|api_key)|\b(?:" + "|".join(_TITLES.values()) + r")\b"
 
 
 def _digits(text: Column) -> Column:
@@ -95,6 +96,13 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(F.transform(digits, part), F.lit(0), lambda a, x: a + x), F.lit(10)).cast("string")
 
 
+def _valid(kind: Column, entity: Column) -> Column:
+    """Whether an entity is one: a card number needs a valid check digit, all else is taken as it is."""
+    digits = F.filter(F.split(_digits(entity), ""), lambda d: d != "")
+    own = F.when(kind == "card", digits).otherwise(F.array(F.lit("0"), F.lit("0")))
+    return _check_digit(F.slice(own, F.lit(1), F.size(own) - 1)) == F.element_at(own, -1)
+
+
 def _surrogate(key: str, kind: Column, same: Column, entity: Column, turn: Column, gender: Column) -> Column:
     """The replacement of an entity in the notation that it has in the text."""
     seed = F.concat_ws("|", kind, same, turn)
@@ -107,7 +115,9 @@ def _surrogate(key: str, kind: Column, same: Column, entity: Column, turn: Colum
     octets = F.concat_ws(".", _draw(key, seed, F.lit("a"), below=222) + 1,
                          *[_draw(key, seed, F.lit(x), below=254) + 1 for x in "bcd"])
     domain = F.regexp_extract(same, r"@(.*)(\.\w+)$", 1)
-    mail = F.concat(_letters(F.regexp_extract(entity, "^[^@]+", 0), key, seed), F.lit("@"), _letters(domain, key, domain),
+    # Short entities leave few others to choose from, so later turns make them longer.
+    longer = F.repeat(F.lit("a"), F.floor(turn / 4).cast("int"))
+    mail = F.concat(_letters(F.concat(F.regexp_extract(entity, "^[^@]+", 0), longer), key, seed), F.lit("@"), _letters(domain, key, domain),
                     F.regexp_extract(entity, r"\.\w+$", 0))
 
     def surname(script: str) -> Column:
@@ -125,7 +135,7 @@ def _surrogate(key: str, kind: Column, same: Column, entity: Column, turn: Colum
     first = F.when(~same.rlike(r"^\p{IsLatin}"), last).when(gender == "f", given(GIVEN["f"])).otherwise(given(GIVEN["m"]))
     name = F.when(F.contains(same, F.lit(" ")), F.concat_ws(" ", first, last)).otherwise(last)
     secret = F.when(F.startswith(entity, F.lit("AKIA")), F.concat(F.lit("AKIA"), _letters(F.substring(entity, 5, 99), key, seed))) \
-        .otherwise(_letters(entity, key, seed))
+        .otherwise(_letters(F.concat(entity, longer), key, seed))
     return F.when(kind == "mail", mail).when(kind == "address", octets).when(kind == "phone", _fill(entity, phone)) \
         .when(kind == "card", _fill(entity, F.concat(card, F.array(_check_digit(card))))) \
         .when(kind == "number", _fill(entity, number(F.lit(9)))).when(kind == "name", name).otherwise(secret)
@@ -153,7 +163,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """Every document with its personal data and secrets replaced.
 
     Returns ``doc_id``, ``text`` and ``n_replaced``. ``key`` is the secret that surrogates depend
-    on: another key gives others. A null text stays null.
+    on: another key gives others. A null text stays null. A name of two words that was found in a
+    document, after a title, is replaced wherever it stands there.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "surrogates")
@@ -170,14 +181,23 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     some.select("row", "pieces", F.posexplode("entities").alias("at", "entity")) \
         .select("row", "at", "entity", F.when(female, "f").otherwise("m").alias("gender")) \
         .withColumn("kind", _kind(F.col("entity"))).withColumn("same", _same(F.col("kind"), F.col("entity"))) \
+        .withColumn("real", _valid(F.col("kind"), F.col("entity"))) \
         .write.parquet(f"{folder}/entities")
     found = spark.read.parquet(f"{folder}/entities")
-    distinct = found.groupBy("kind", "same").agg(F.min("entity").alias("entity"), F.min("gender").alias("gender"))
+    distinct = found.where("real").groupBy("kind", "same").agg(F.min("entity").alias("entity"), F.min("gender").alias("gender"))
     turns = _turns(distinct, key, folder)
     gender = distinct.select("kind", "same", F.col("gender").alias("usual"))
-    new = found.join(turns.join(gender, ["kind", "same"]), ["kind", "same"]).select("row", "at", _surrogate(
-        key, F.col("kind"), F.col("same"), F.col("entity"), F.col("turn"), F.col("usual")).alias("made"))
-    lists = new.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "made"))).alias("new"))
-    whole = F.array_join(F.transform("pieces", lambda p, i: F.concat(p, F.coalesce(F.get("new", i)["made"], F.lit("")))), "")
+    made = _surrogate(key, F.col("kind"), F.col("same"), F.col("entity"), F.col("turn"), F.col("usual"))
+    new = found.join(turns.join(gender, ["kind", "same"]), ["kind", "same"], "left") \
+        .select("row", "at", "kind", "entity", "real", F.when(F.col("real"), made).otherwise(F.col("entity")).alias("made"))
+    full_name = F.when((F.col("kind") == "name") & F.contains("entity", F.lit(" ")), F.struct("entity", "made"))
+    lists = new.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "made"))).alias("new"),
+                                   F.collect_set(full_name).alias("names"), F.count_if("real").alias("n_real"))
+
+    def renamed(piece: Column) -> Column:
+        return F.aggregate("names", piece, lambda text, name: F.regexp_replace(
+            text, F.concat(F.lit(r"(?<!\p{L})"), name["entity"], F.lit(r"(?!\p{L})")), name["made"]))
+
+    whole = F.array_join(F.transform("pieces", lambda p, i: F.concat(renamed(p), F.coalesce(F.get("new", i)["made"], F.lit("")))), "")
     return rows.where("n = 0").select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced")) \
-        .union(some.join(lists, "row").select("doc_id", whole.alias("text"), F.col("n").cast("long")))
+        .union(some.join(lists, "row").select("doc_id", whole.alias("text"), "n_real"))

@@ -28,7 +28,6 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ke
 def tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     own = Tokenizer.from_file(path)
-    own.encode_special_tokens = True
     return path, lambda text: own.encode(text or "", add_special_tokens=False).ids
 
 
@@ -105,6 +104,41 @@ def test_surrogates_keep_identity_and_format(spark, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+def test_surrogates_of_hard_cases(spark):
+    # All people, numbers and secrets are made up for the test.
+    texts = ["password: ________ and token=----------", "Mrs. Anna Smith arrived. Anna Smith left, Anna Smithson stayed.",
+             "+44 20 7946 0958, +15550177713, +49 30 1234567", "at 1720000000001 ms, not card 4111 1111 1111 1112",
+             "Password: hunter2222"] + [f"{c}@x.org" for c in "abcdefghijklmnopqrstuvwxyz0123456789"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(df, "key").collect()}
+    assert [got[k].text for k in (0, 3)] == [texts[0], texts[3]] and got[0].n_replaced == got[3].n_replaced == 0
+    names = re.findall(r"(?:Mrs\. |\. )(\w+ \w+)", got[1].text)
+    assert names[0] == names[1] != "Anna Smith" and "Anna Smithson stayed" in got[1].text
+    assert got[2].n_replaced == 3 and re.fullmatch(r"\+44 \d\d \d{4} \d{4}, \+1\d{10}, \+\d\d \d\d \d{7}", got[2].text)
+    assert not {"7946 0958", "5550177713", "1234567"} & set(got[2].text.split(", ")) and "7946 0958" not in got[2].text
+    assert "hunter2222" not in got[4].text
+    mails = [got[k].text for k in range(5, len(texts))]
+    assert len(set(mails)) == len(mails)
+
+
+def test_nothing_to_learn_from_and_texts_without_words(spark):
+    df = spark.createDataFrame([(1, "words", None, "a"), (2, None, None, "a"), (3, "12", None, None)],
+                               "doc_id long, text string, lang string, source string")
+    model = language.fit_languages(df, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert {tuple(r) for r in language.identify_languages(df, model).collect()} == {(k, "und", 0.0) for k in (1, 2, 3)}
+    assert [r.doc_id for r in language.drop_undetermined(df, model).collect()] == [1]
+    assert {r.doc_id for r in mixing.mixed_documents(df, F.lit(1)).collect()} == {1, 3}
+
+
+def test_text_features_do_not_depend_on_neighbours():
+    import pyarrow as pa
+
+    texts = ["ab", "", "a longer text", "xyz", None]
+    together = quality.text_features(pa.array(texts))
+    assert all((together[k] == quality.text_features(pa.array([t], pa.string()))[0]).all() for k, t in enumerate(texts))
+    assert not together[[0, 1, 4]].any()
+
+
 def test_packing(docs, rows, empty):
     path, encode = tokenizer("byte_bpe_50k.json")
     got = packing.pack_documents(docs, path, 512, 0).collect()
