@@ -19,18 +19,21 @@ from canopy.operators.distinct import approx_distinct_counts, attach_distinct_co
 from canopy.operators.joins import left_lookup_join as lookup_join
 from canopy.operators.overlap import closest_companions
 from canopy.operators.profile import profile_table as profile
+from canopy.operators.similar_names import closest_names
 from canopy.plans import star
 from canopy.plans.layers import raw_table, staged_from_source, staged_name
 from canopy.plans.links import check_links
 from canopy.plans.reports import daily_watering_activity as daily_activity
 from canopy.plans.reports import duplicate_report, plant_popularity as popularity, profile_tables
+from canopy.plans.masking import masked_copy as write_masked_copy
 from canopy.plans.retention import user_retention as retention
-from canopy.plans.watering_reports import late_arrivals, overdue_waterings as overdue
+from canopy.plans.search_index import word_index
+from canopy.plans.watering_reports import late_arrivals, overdue_waterings as overdue, watering_practice as practice
 from canopy.runs import run_parallel
 from canopy.schemas import APP_TABLES
 from canopy.session import DEFAULT_NOW, fresh_dir
 from canopy.sinks.warehouse import conform_load_schema as conform
-from canopy.sources.tables import LayerFolder, read_source_table
+from canopy.sources.tables import LayerFolder, ParquetFolder, read_source_table
 
 #: Columns left out of the user dimension when secrets must not reach the warehouse.
 USER_SECRETS = ("password", "otp", "fcm_token")
@@ -349,10 +352,14 @@ def activity_fanout_by_key(spark: SparkSession, source_dir: str, now=DEFAULT_NOW
 
 def owned_vs_planted(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Owned plants matched with planting events by user and plant name."""
-    s = stage(spark, source_dir, ["users", "plants", "user_plants", "user_plant_histories"], now)
+    root = fresh_dir(spark, "lake")
+    s = stage(spark, source_dir, ["users", "plants", "user_plants", "user_plant_histories"], now, root)
     users = star.dim_users(s["users"])
-    return star.owned_vs_planted(star.dim_my_plants(s["user_plants"], users, s["plants"]),
-                                 star.dim_planting_histories(s["user_plant_histories"], users))
+    # Both sides are read several times: for their keys' counts, for missing rows and for the match.
+    return star.owned_vs_planted(*run_parallel([
+        lambda: _publish(spark, "final", "dim_my_plants", star.dim_my_plants(s["user_plants"], users, s["plants"]), root),
+        lambda: _publish(spark, "final", "dim_planting_histories",
+                         star.dim_planting_histories(s["user_plant_histories"], users), root)]))
 
 
 def plant_popularity(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
@@ -443,3 +450,29 @@ def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sign-up month, how many users are still active in the months after."""
     return retention(_src(spark, source_dir, "users"),
                      [_src(spark, source_dir, n) for n in ("user_plants", "user_plant_histories", "watering_histories")])
+
+
+def watering_practice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often owners water each catalog plant, beside the catalog's advice."""
+    return practice(*[_src(spark, source_dir, n) for n in ("watering_histories", "plants", "plant_reminders")])
+
+
+def care_search_index(spark: SparkSession, source_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """The words of the catalog's texts, FAQs and care steps by plant."""
+    s = stage(spark, source_dir, ["plants", "plant_faqs", "plant_instructions"], now)
+    return word_index(s["plants"], s["plant_faqs"], s["plant_instructions"])
+
+
+def typed_plant_names(spark: SparkSession, source_dir: str, max_edits: int = 1, now=DEFAULT_NOW) -> DataFrame:
+    """The catalog name behind each plant name that users typed."""
+    s = stage(spark, source_dir, ["user_plant_histories", "plants"], now)
+    typed = s["user_plant_histories"].select("id", text_fn.normalize_name("plant_name").alias("name")).where("name != ''") \
+        .groupBy("name").agg(F.count_distinct("id").alias("plantings"))
+    known = s["plants"].select(text_fn.normalize_name("name").alias("name"))
+    return typed.join(closest_names(typed, known, max_edits), "name", "left") \
+        .select(F.col("name").alias("plant_name"), "plantings", F.col("closest").alias("catalog_name"), "edits")
+
+
+def masked_copy(spark: SparkSession, source_dir: str, key: str, folder: str | None = None) -> DataFrame:
+    """All app tables copied without personal data; returns the copy's users."""
+    return write_masked_copy(spark, ParquetFolder(spark, source_dir), APP_TABLES, folder or fresh_dir(spark, "masked"), key).read("users")

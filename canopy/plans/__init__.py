@@ -2,15 +2,17 @@
 
 from canopy.plans.layers import database_snapshot, raw_table, stage_tables, staged_name, staged_table
 from canopy.plans.erasure import erase_accounts
-from canopy.plans.refresh import layer_folders, refresh_warehouse
+from canopy.plans.refresh import build_layers, guarded_refresh, layer_folders, refresh_warehouse
 from canopy.plans.reports import duplicate_report, profile_tables
 from canopy.plans.star import build_star_schema
 
 __all__ = [
+    "build_layers",
     "build_star_schema",
     "database_snapshot",
     "duplicate_report",
     "erase_accounts",
+    "guarded_refresh",
     "layer_folders",
     "profile_tables",
     "raw_table",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.operators.median import median_by
 from canopy.operators.running import BLOCK_POSITIONS, maximum_before
 from canopy.session import now_literal
 
@@ -30,15 +31,19 @@ def late_arrivals(waterings: DataFrame, block_positions: int = BLOCK_POSITIONS)
                                    F.floor(F.max("delay")).cast("bigint").alias("max_delay_seconds"))
 
 
+def _period_days() -> Column:
+    """The days of the period that a reminder's ``each`` names; null for any other."""
+    return F.create_map(*[F.lit(x) for pair in PERIOD_DAYS.items() for x in pair])[F.lower("each")]
+
+
 def advised_intervals(reminders: DataFrame) -> DataFrame:
     """Per plant, the shortest time between waterings that its advice gives: ``plant_id, interval_seconds``.
 
     Advice is ``watering_frequency`` waterings ``each`` Day, Week or Month (30 days), in any case.
     Any other period and a frequency that is null or below 1 count as no advice.
     """
-    days = F.create_map(*[F.lit(x) for pair in PERIOD_DAYS.items() for x in pair])[F.lower("each")]
     seconds = F.when(F.col("watering_frequency") >= 1, F.expr("(period * 86400L) div watering_frequency"))
-    return reminders.withColumn("period", days.cast("bigint")).where("plant_id IS NOT NULL") \
+    return reminders.withColumn("period", _period_days().cast("bigint")).where("plant_id IS NOT NULL") \
         .groupBy("plant_id").agg(F.min(seconds).alias("interval_seconds")).where("interval_seconds IS NOT NULL")
 
 
@@ -63,3 +68,26 @@ def overdue_waterings(user_plants: DataFrame, waterings: DataFrame, reminders: D
     due = F.coalesce("last_watered_at", "created_at") + F.make_dt_interval(secs=F.col("interval_seconds").cast("decimal(18, 6)"))
     return watered.withColumn("due_at", due).where(F.col("due_at") < now_literal(as_of)) \
         .select("my_plant_id", "user_id", "plant_id", "last_watered_at", "due_at")
+
+
+def watering_practice(waterings: DataFrame, plants: DataFrame, reminders: DataFrame) -> DataFrame:
+    """How often owners water each catalog plant, beside what the catalog advises.
+
+    A user's interval is the time from their first to their last watering of a plant, divided by the
+    number of different times less one; users with one time don't count. Events come down to one
+    row per user and plant before anything else.
+
+    Returns ``plant_id``, ``users``, ``typical_days`` (the median interval) and ``advised_days`` (the
+    shortest that the plant's advice gives, null if none does).
+    """
+    times = waterings.where("user_id IS NOT NULL AND created_at IS NOT NULL") \
+        .join(plants.select(F.col("id").alias("plant_id")), "plant_id", "left_semi") \
+        .select("plant_id", "user_id", "created_at").distinct() \
+        .groupBy("plant_id", "user_id").agg(F.count(F.lit(1)).alias("times"), F.min("created_at").alias("first"),
+                                            F.max("created_at").alias("last")).where("times > 1")
+    seconds = F.expr("CAST(CAST(last - first AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
+    typical = median_by(times.withColumn("days", seconds / 86400 / (F.col("times") - 1)), "plant_id", "days", 1.0)
+    advised = reminders.where("watering_frequency >= 1").groupBy("plant_id") \
+        .agg(F.min(_period_days() / F.col("watering_frequency")).alias("advised_days"))
+    return typical.join(advised, "plant_id", "left") \
+        .select("plant_id", F.col("n").alias("users"), F.col("median").alias("typical_days"), "advised_days")

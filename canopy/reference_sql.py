@@ -462,3 +462,26 @@ WITH u AS (SELECT id, date_trunc('month', created_at)::DATE AS cohort_month FROM
      c AS (SELECT cohort_month, count(*) AS cohort_users FROM u GROUP BY ALL)
 SELECT cohort_month, months_since, cohort_users, active_users, active_users / cohort_users AS active_share
 FROM m JOIN c USING (cohort_month)"""
+
+WATERING_PRACTICE_SQL = """
+WITH t AS (SELECT DISTINCT plant_id, user_id, created_at FROM watering_histories
+           WHERE user_id IS NOT NULL AND created_at IS NOT NULL AND plant_id IN (SELECT id FROM plants)),
+     i AS (SELECT plant_id, (epoch_us(max(created_at)) - epoch_us(min(created_at))) / 86400e6 / (count(*) - 1) AS days
+           FROM t GROUP BY plant_id, user_id HAVING count(*) > 1),
+     a AS (SELECT plant_id, min(CASE lower(each) WHEN 'day' THEN 1 WHEN 'week' THEN 7 WHEN 'month' THEN 30 END
+                                / watering_frequency) AS advised_days
+           FROM plant_reminders WHERE watering_frequency >= 1 GROUP BY plant_id)
+SELECT i.plant_id, count(*) AS users, median(days) AS typical_days, any_value(advised_days) AS advised_days
+FROM i LEFT JOIN a ON a.plant_id = i.plant_id GROUP BY i.plant_id"""
+
+CARE_SEARCH_INDEX_SQL = with_staged(
+    ["plants", "plant_faqs", "plant_instructions"],
+    ", v AS (" + " UNION ALL ".join(
+        f"SELECT {k} AS plant_id, {c} AS value FROM {_s(t)}" for t, k, cs in (
+            ("plants", "id", ("name", "description", "additional_tips")), ("plant_faqs", "plant_id", ("question", "answer")),
+            ("plant_instructions", "plant_id", ("step_title", "step_description", "additional_tips"))) for c in cs)
+    + r"), w AS (SELECT plant_id, lower(unnest(regexp_extract_all(value, '[\p{L}\p{M}\p{Nd}]+'))) AS word FROM v "
+    + f"WHERE plant_id IN (SELECT id FROM {_s('plants')})), "
+    "c AS (SELECT word, plant_id, count(*) AS occurrences FROM w GROUP BY ALL) "
+    "SELECT word, plant_id, occurrences, occurrences / sum(occurrences) OVER (PARTITION BY plant_id) "
+    f"* ln((SELECT count(*) FROM {_s('plants')}) / count(*) OVER (PARTITION BY word)) AS score FROM c").replace(" , v AS", ", v AS")

@@ -1,6 +1,7 @@
 """Sinks: CSV file sets and warehouse tables."""
 
 from canopy.sinks.csv import write_csv
+from canopy.sinks.versions import VersionedWarehouse
 from canopy.sinks.warehouse import Warehouse, conform_load_schema, load_all_tables, load_append, load_overwrite
 
-__all__ = ["Warehouse", "conform_load_schema", "load_all_tables", "load_append", "load_overwrite", "write_csv"]
+__all__ = ["VersionedWarehouse", "Warehouse", "conform_load_schema", "load_all_tables", "load_append", "load_overwrite", "write_csv"]

@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from canopy.plans import erase_accounts, layer_folders, refresh_warehouse
+from canopy import jobs
+from canopy.plans import erase_accounts, guarded_refresh, layer_folders, refresh_warehouse
 from canopy.plans.history import apply_refresh, read_history
 from canopy.schemas import WAREHOUSE_TABLES
 from canopy.session import fresh_dir
-from canopy.sinks import Warehouse
+from canopy.sinks import VersionedWarehouse, Warehouse
 from canopy.sources import LayerFolder, ParquetFolder
 from tests.test_pipeline import app_db
 
@@ -50,6 +51,33 @@ def test_erased_accounts_leave_no_trace(spark, sf0001):
         erase_accounts(spark, lakes[0], warehouses[0], spark.createDataFrame([(0,)], "user_id bigint"))
 
 
+def test_masked_users_keep_their_matches(spark, sf0001):
+    folder = fresh_dir(spark, "masked")
+    masked = jobs.masked_copy(spark, sf0001, "invented key", folder)
+    users = spark.read.parquet(f"{sf0001}/users.parquet")
+    assert masked.count() == users.count() and masked.dtypes == users.dtypes
+    assert masked.where("coalesce(email, password, otp, url_image, fcm_token) IS NOT NULL OR name NOT RLIKE '^[0-9a-z]+$'").count() == 0
+    assert spark.read.parquet(f"{folder}/user_plants.parquet").where("customize_name IS NOT NULL").count() == 0
+    pairs = masked.select("id", "name").join(jobs.dim_users(spark, sf0001).select(F.col("user_id").alias("id"), "user_name"), "id").distinct()
+    assert pairs.select("name").distinct().count() == pairs.select("user_name").distinct().count() == pairs.select("name", "user_name").distinct().count()
+    other = {r.name for r in jobs.masked_copy(spark, sf0001, "another key").collect()}
+    assert not other & {r.name for r in masked.collect()}
+
+
+def test_guarded_refresh_publishes_all_or_nothing(spark, sf0001):
+    whole, broken, lake = app_db(spark, sf0001), fresh_dir(spark, "db"), fresh_dir(spark, "lake")
+    for name in ParquetFolder(spark, whole).names():
+        df = spark.read.parquet(f"{whole}/{name}.parquet")
+        (df.limit(0) if name == "plant_faqs" else df).write.parquet(f"{broken}/{name}.parquet")
+    warehouse = VersionedWarehouse(spark, f"{lake}/warehouse")
+    first = guarded_refresh(spark, ParquetFolder(spark, whole), lake, warehouse).collect()
+    assert all(r.published and not r.failed and r.rows_before == 0 for r in first) and warehouse.current() == 1
+    second = {r.table_name: r for r in guarded_refresh(spark, ParquetFolder(spark, broken), lake, warehouse).collect()}
+    assert {n for n, r in second.items() if r.failed} == {"dim_plant_faqs", "fact_plants_data"}
+    assert not any(r.published for r in second.values()) and warehouse.current() == 1
+    assert {r.table_name: r.rows_new for r in first} == {n: warehouse.read(n).count() for n in WAREHOUSE_TABLES}
+
+
 def test_history_of_changes_deletions_and_returns(spark):
     folder = fresh_dir(spark, "history")
     refreshes = {

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from canopy.operators.median import median_by
 from canopy.operators.overlap import closest_companions
 from canopy.operators.running import maximum_before
+from canopy.operators.similar_names import closest_names
 from canopy.plans.links import LINKS, check_links
 from canopy.plans.retention import user_retention
-from canopy.plans.watering_reports import advised_intervals, late_arrivals, overdue_waterings
+from canopy.plans.search_index import word_index
+from canopy.plans.watering_reports import advised_intervals, late_arrivals, overdue_waterings, watering_practice
 from canopy.schemas import APP_TABLES, source_schema
 from canopy.session import fresh_dir
 
@@ -104,3 +109,40 @@ def test_retention(spark):
     january = dt.date(2024, 1, 1)
     assert rows(user_retention(users, [events, texts])) == [
         (january, 0, 2, 1, 0.5), (january, 12, 2, 1, 0.5), (january, 2, 2, 2, 1.0)]
+
+
+@pytest.mark.parametrize("width", [0.5, 3.0, 1000.0])
+def test_medians_equal_sorting_each_group(spark, width):
+    chance = random.Random(4)
+    data = {k: [chance.choice([1.0, 2.5, 7.0, chance.uniform(-9, 99)]) for _ in range(n)] for k, n in enumerate([1, 2, 3, 10, 101, 200])}
+    df = spark.createDataFrame([(k, v) for k, values in data.items() for v in [*values, None]], "k int, v double")
+    got = {r.k: (r.n, r.median) for r in median_by(df, "k", "v", width).collect()}
+    assert got == {k: (len(v), pytest.approx(statistics.median(v))) for k, v in data.items()}
+
+
+def test_watering_practice(spark):
+    events = [(1, 5, at(1)), (1, 5, at(1)), (1, 5, at(3)), (1, 5, at(7)), (2, 5, at(1)), (2, 5, at(2)), (3, 5, at(1)), (1, 9, at(1)), (1, 9, at(2)),
+              (None, 5, at(9)), (1, 6, at(1)), (1, 6, at(1, 12))]
+    waterings = spark.createDataFrame(events, "user_id bigint, plant_id bigint, created_at timestamp_ntz")
+    advice = spark.createDataFrame([(5, 2, "week"), (5, 1, "Month"), (6, 1, "Year")], "plant_id bigint, watering_frequency bigint, each string")
+    assert rows(watering_practice(waterings, spark.createDataFrame([(5,), (6,)], "id bigint"), advice)) == [(5, 2, 2.0, 3.5), (6, 1, 0.5, None)]
+
+
+def test_closest_names(spark):
+    typed = ["Basil", "basil", "Bazil", "Bassil", "Mint ", "Fg", "Ölbaum", "Tomato", "", "Rose"]
+    known = ["Basil", "BASIL", "Mint", "Fig", "Fog", "Olbaum", "Rosa", "Tomate", ""]
+    names = lambda values: spark.createDataFrame([(v,) for v in values], "name string")
+    got = {r.name: (r.closest, r.edits) for r in closest_names(names(typed), names(known)).collect()}
+    assert got == {"Basil": ("Basil", 0), "basil": ("BASIL", 0), "Bazil": ("BASIL", 1), "Bassil": ("BASIL", 1), "Mint ": ("Mint", 1),
+                   "Fg": ("Fig", 1), "Ölbaum": ("Olbaum", 1), "Tomato": ("Tomate", 1), "Rose": ("Rosa", 1)}
+    assert {r.name: r.edits for r in closest_names(names(["Tmatoe", "Bsl"]), names(known), 2).collect()} == {"Tmatoe": 2, "Bsl": 2}
+
+
+def test_word_index(spark):
+    plants = spark.createDataFrame([(1, "Fig Tree", "A fig's tree", "-"), (2, "Fig", None, "Été 2")], "id bigint, name string, description string, additional_tips string")
+    faqs = spark.createDataFrame([(1, "Sun?", "fig"), (7, "gone", "gone")], "plant_id bigint, question string, answer string")
+    steps = spark.createDataFrame([(2, "Dig", "dig-DIG", None)], "plant_id bigint, step_title string, step_description string, additional_tips string")
+    half = lambda n, all_words: (n, pytest.approx(n / all_words * math.log(2)))
+    assert {(r.word, r.plant_id): (r.occurrences, r.score) for r in word_index(plants, faqs, steps).collect()} == {
+        ("fig", 1): (3, 0), ("fig", 2): (1, 0), ("tree", 1): half(2, 8), ("a", 1): half(1, 8), ("s", 1): half(1, 8), ("sun", 1): half(1, 8),
+        ("été", 2): half(1, 6), ("2", 2): half(1, 6), ("dig", 2): half(3, 6)}
