@@ -23,13 +23,14 @@ _CARD = r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,4}|\d{4}[ -]\d{6}[ -]\d{5}"
 #: What counts as an entity, by kind; the first kind that matches at a place is taken.
 PATTERNS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=\b(?i:token|password|passwd|secret|api_key)\s{0,2}[=:]\s{0,2}[\"']?)(?=[_+/-]*[0-9A-Za-z])[\w+/-]{8,}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=[=:\s\"'])(?=[_+/-]*[0-9A-Za-z])(?=[\w+/-]{8})"
+              r"(?<=\b(?i:token|password|passwd|secret|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{8,}",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": rf"(?<![\d-])(?:{_CARD})(?![\d-])",
     "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
              r"|\+(?=(?:[ .()-]{0,2}\d){9,15}(?!\d))\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,5})(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<=\b(?:{'|'.join(_TITLES.values())})\.?\s)\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<=\s)(?=\p{{Lu}})(?<=\b(?:{'|'.join(_TITLES.values())})\.?\s)\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 
 #: Given names that surrogates of known gender use.
@@ -42,7 +43,7 @@ GIVEN = {
 SCRIPTS = {"Latin": ("bdfgklmnprstv", "aeiou"), "Cyrillic": ("бвгдзклмнпрст", "аеиоу"), "Greek": ("βγδκλμνπρστ", "αειου")}
 
 _ANY = "|".join(PATTERNS.values())
-_HINT = r"[@\d]|AKIA|(?i:token|passw|secret|api_key)|\b(?:" + "|".join(_TITLES.values()) + r")\b"
+_HINT = r"[@\d]|AKIA|[=:]\s{0,2}[\"']?[\w+/-]{8}|\b(?:" + "|".join(_TITLES.values()) + r")\b"
 
 
 def _digits(text: Column) -> Column:
@@ -144,7 +145,9 @@ def _surrogate(key: str, kind: Column, same: Column, entity: Column, turn: Colum
 def _turns(entities: DataFrame, key: str, folder: str) -> DataFrame:
     """For each ``kind`` and ``same``, the ``turn`` whose surrogate no other entity is or has."""
     spark, done = entities.sparkSession, 0
-    drawn = entities.withColumn("turn", F.lit(0))
+    # Few rows with much to compute: with a given count they stay spread over tasks.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    drawn = entities.repartition(spread, "same").withColumn("turn", F.lit(0))
     while True:
         made = _surrogate(key, F.col("kind"), F.col("same"), F.col("entity"), F.col("turn"), F.col("gender"))
         drawn.withColumn("made", _same(F.col("kind"), made)).write.parquet(f"{folder}/turn-{done}")
@@ -188,8 +191,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     turns = _turns(distinct, key, folder)
     gender = distinct.select("kind", "same", F.col("gender").alias("usual"))
     made = _surrogate(key, F.col("kind"), F.col("same"), F.col("entity"), F.col("turn"), F.col("usual"))
-    new = found.join(turns.join(gender, ["kind", "same"]), ["kind", "same"], "left") \
-        .select("row", "at", "kind", "entity", "real", F.when(F.col("real"), made).otherwise(F.col("entity")).alias("made"))
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    new = found.repartition(spread, "row", "at").join(turns.join(gender, ["kind", "same"]), ["kind", "same"], "left") \
+        .select("row", "at", "kind", "entity", "real", F.when(F.col("real"), made).otherwise(F.col("entity")).alias("made")) \
+        .repartition(spread, "row")
     full_name = F.when((F.col("kind") == "name") & F.contains("entity", F.lit(" ")), F.struct("entity", "made"))
     lists = new.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "made"))).alias("new"),
                                    F.collect_set(full_name).alias("names"), F.count_if("real").alias("n_real"))
