@@ -17,6 +17,7 @@ throughout. Sets are read again from the texts where they are needed and never s
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -113,11 +114,11 @@ def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
             for _, _, data, offsets in text_slices(batch["text"], 1 << 20):
                 runs, _ = _shingles(data, offsets, width)
                 found += np.bincount((runs >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64), minlength=len(found))
-        blocks = [b.astype("<u4").tobytes() for b in np.split(found, parts)]
+        blocks = [zlib.compress(b.astype("<u4"), 1) for b in np.split(found, parts)]
         yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(blocks)], ["part", "counts"])
 
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, "<u4").astype(np.int64) for c in rows["counts"])
+        total = sum(np.frombuffer(zlib.decompress(c), "<u4").astype(np.int64) for c in rows["counts"])
         return pd.DataFrame({"part": [key[0]], "counts": [total.astype("<i8").tobytes()]})
 
     rows = texts.select("text").mapInArrow(count, "part int, counts binary") \
@@ -268,7 +269,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
                   .where("low != high"), "shared")
 
     # Similar documents form groups around the two outermost nodes of each element.
-    about = rows.where("elements IS NOT NULL").groupBy("node").agg(F.first(F.struct("size", "sketch")).alias("about"))
+    about = kept(rows.where("elements IS NOT NULL").groupBy("node").agg(F.first(F.struct("size", "sketch")).alias("about")), "sketches")
     side = lambda name: about.select(F.col("node").alias(name), F.col("about").alias(f"about_{name}"))
     outer = shared.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other") \
         .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
@@ -284,17 +285,20 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
         (F.col("node") != F.col("low")) & (F.col("node") != F.col("high"))).alias("more")).where("x != y AND more")
     members = groups.select(F.col("component").alias("group"), "node")
     counts = members.groupBy("group").agg(F.count("*").alias("members"))
-    matrix = kept(matrix.join(open_tokens.select("token"), "token", "left_semi").select("token", "node", "group").distinct()
-                  .join(counts, "group", "left").withColumn("members", F.coalesce("members", F.lit(1)))
-                  .join(side("node"), "node"), "matrix")
-    columns = matrix.groupBy("token", "group", "members").agg(
-        F.min("about_node.size").alias("least"), F.max("about_node.size").alias("most"), F.first("about_node").alias("about_group"))
-    size = F.col("about_node.size")
-    asked = kept(matrix.withColumnsRenamed({"group": "home", "members": "own"}).join(columns, "token")
-                 .where((F.struct("own", "home") < F.struct("members", "group"))
-                        & (100 * F.col("most") >= percent * size) & (percent * F.col("least") <= 100 * size)
-                        & ((F.col("members") > 1) | _may_be_similar("about_node", "about_group", percent)))
-                 .select(F.col("node").alias("a"), "group", "members").distinct(), "groups-met")
+    matrix = kept(matrix.join(open_tokens.select("token"), "token", "left_semi").select("token", "node", "size", "group").distinct()
+                  .join(counts, "group", "left").withColumn("members", F.coalesce("members", F.lit(1))), "matrix")
+    columns = matrix.where("members > 1").groupBy("token", "group", "members") \
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    met = matrix.withColumnsRenamed({"group": "home", "members": "own"}).join(columns, "token") \
+        .where((F.struct("own", "home") < F.struct("members", "group"))
+               & (100 * F.col("most") >= percent * F.col("size")) & (percent * F.col("least") <= 100 * F.col("size"))) \
+        .select(F.col("node").alias("a"), "group", "members")
+    # Documents without a group are compared by their sketches, which only they carry to the elements.
+    alone = kept(matrix.where("members = 1").select("token", "node").join(side("node"), "node"), "alone")
+    pairs = alone.alias("one").join(alone.alias("other"), F.col("one.token") == F.col("other.token")) \
+        .where((F.col("one.node") < F.col("other.node")) & _may_be_similar("one.about_node", "other.about_node", percent)) \
+        .select(F.col("one.node").alias("a"), F.col("other.node").alias("group"), F.lit(1).cast("long").alias("members"))
+    asked = kept(met.union(pairs).distinct(), "groups-met")
     # Of the groups met, those with a member that the sketches don't rule out.
     alike = asked.join(side("a"), "a").join(members.join(side("node"), "node"), "group") \
         .where(_may_be_similar("about_a", "about_node", percent)).select("a", "group", "members").distinct()
