@@ -1,8 +1,8 @@
 """Document quality by co-training two classifiers.
 
 One sees only the text (how often its character triples occur), the other only what is known
-about the page (source, language, length). In each round either one labels the unlabelled
-documents that it is surest of for the other. At the end both are calibrated on labelled
+about the page (source, language, length). In each round both score every unlabelled document, and
+either one learns from documents that the other is sure of. Both are calibrated on labelled
 documents that neither was trained on, and their calibrated votes are combined.
 """
 
@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm.hashed_text import text_slices
+from canopy.session import fresh_dir
 
-#: Labelled and, again, unlabelled documents that the classifiers are fitted on, at most about.
+#: Labelled documents that the classifiers are fitted on, and documents that one labels for the other, at most about.
 TRAINING_DOCUMENTS = 3_000
 
 #: Calibrated log odds from which a view hands a label on: nine to one.
@@ -92,56 +93,76 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray, prior: float) -> np.ndarra
     return scale if scale[0] > 0 else np.array([0.0, prior])
 
 
-def co_train(text: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = 3, share: float = 0.1) -> QualityModel:
-    """Fit both views. ``labels`` are 1, 0, or -1 for unlabelled rows.
+#: What a view learns from: features and labels (1 or 0).
+Examples = tuple[np.ndarray, np.ndarray]
 
-    A quarter of the labelled rows is left out for calibration. In a round each view hands the
-    other up to ``share`` of the unlabelled rows, in the proportion of the known labels, and only
-    those that it is sure of by its calibrated odds.
+
+def fit_views(known: tuple[Examples, Examples], handed: tuple[Examples, Examples] | None = None) -> QualityModel:
+    """Fit the text view and the page view on known labels and on those that the other one handed over.
+
+    A quarter of the known labels is left out for calibration.
     """
-    known = np.flatnonzero(labels >= 0)
-    held, learnt = known[::4], np.setdiff1d(known, known[::4])
-    good = labels[known].mean() if len(known) else 0.5
-    prior = float(np.log((good * len(known) + 1) / ((1 - good) * len(known) + 1)))
-    views, given = (text, page), [labels.copy(), labels.copy()]
-    for own in given:
-        own[held] = -1
-    weights = [np.zeros(v.shape[1] + 1) for v in views]
-    for turn in range(rounds + 1):
-        for k, view in enumerate(views):
-            rows = np.flatnonzero(given[k] >= 0)
-            weights[k] = fit_logistic(view[rows], given[k][rows]) if len(rows) else weights[k]
-        if turn == rounds:
-            break
-        for k, view in enumerate(views):
-            free = np.flatnonzero((labels < 0) & (given[1 - k] < 0))
-            odds = _logit(view[free], weights[k])
-            scale = _calibrate(_logit(view[held], weights[k]), labels[held], prior)
-            sure, most = scale[0] * odds + scale[1], int(len(free) * share)
-            order = np.argsort(sure, kind="stable")
-            bad, fine = order[:int(most * (1 - good))], order[len(order) - int(most * good):]
-            given[1 - k][free[bad[sure[bad] < -SURE]]] = 0
-            given[1 - k][free[fine[sure[fine] > SURE]]] = 1
-    scales = tuple(_calibrate(_logit(v[held], w), labels[held], prior) for v, w in zip(views, weights))
-    return QualityModel(*weights, scales, prior)
+    labels = known[0][1]
+    held = np.arange(len(labels)) % 4 == 0
+    prior = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+    weights, scales = [], []
+    for k, (view, own) in enumerate(known):
+        x, y = view[~held], own[~held]
+        if handed:
+            x, y = np.concatenate([x, handed[k][0]]), np.concatenate([y, handed[k][1]])
+        weights.append(fit_logistic(x, y) if len(y) else np.zeros(view.shape[1] + 1))
+        scales.append(_calibrate(_logit(view[held], weights[k]), own[held], prior))
+    return QualityModel(*weights, tuple(scales), prior)
+
+
+def _part(name: str, wanted: float, found: int, seed: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``found`` ones, told by a hash of the id in ``name``."""
+    return F.pmod(F.xxhash64(name, F.lit(seed)), F.lit(1_000_000_007)) < 1_000_000_007 * wanted / max(found, 1)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, page_cols: tuple[str, ...] = ("source", "lang", "n_chars"),
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                documents: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Fit the classifiers on a bounded sample, chosen by a hash of the ids."""
+                documents: int = TRAINING_DOCUMENTS, rounds: int = 3) -> QualityModel:
+    """Fit the classifiers on about ``documents`` labelled ones and, in each round, as many that either labels.
+
+    The latter are drawn from all unlabelled documents that a view is sure of, good and bad ones in the
+    proportion of the known labels. Rows are chosen by a hash of the ids, so reruns agree. Without
+    labels every document gets even odds.
+    """
+    spark = docs.sparkSession
+    folder, pages = fresh_dir(spark, "quality"), tuple(f"page_{k}" for k in range(len(page_cols)))
     known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("own_id")) \
         .agg(F.max(label_col).cast("int").alias("own_label"))
-    order = lambda c: F.pmod(F.xxhash64(c, F.lit(3)), F.lit(1_000_003)) / 1_000_003
-    part = lambda n: min(1.0, documents / max(n, 1))
     texts = docs.select(F.col(id_col).cast("long").alias("own_id"), F.col(text_col).cast("string").alias("own_text"),
-                        *[F.col(f"`{c}`").alias(f"page_{k}") for k, c in enumerate(page_cols)])
-    chosen = known.where(order("own_id") < part(known.count()))
-    labelled = texts.join(F.broadcast(chosen), "own_id")  # at most about `documents` short rows
-    others = texts.where(order("own_id") < part(docs.count())).join(known, "own_id", "left_anti").withColumn("own_label", F.lit(-1))
-    sample = labelled.unionByName(others).toArrow().sort_by([("own_label", "ascending"), ("own_id", "ascending")])
-    pages = [sample[f"page_{k}"] for k in range(len(page_cols))]
-    return co_train(text_features(sample["own_text"]), page_features(pages), sample["own_label"].to_numpy())
+                        *[F.col(f"`{c}`").alias(name) for name, c in zip(pages, page_cols)])
+
+    def features(chosen: DataFrame) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        rows = texts.join(F.broadcast(chosen), "own_id").toArrow().sort_by("own_id")  # a few times `documents` rows
+        return text_features(rows["own_text"]), page_features([rows[name] for name in pages]), rows
+
+    text, page, rows = features(known.where(_part("own_id", documents, known.count(), 3)))
+    truth = rows["own_label"].to_numpy().astype(float)
+    examples = (text, truth), (page, truth)
+    model, good = fit_views(examples), truth.mean() if len(truth) else 0.5
+    unlabelled = texts.join(known, "own_id", "left_anti")
+    for turn in range(rounds if len(truth) else 0):
+        score_quality(unlabelled, model, pages, id_col="own_id", text_col="own_text") \
+            .where(F.greatest(F.abs("text_vote"), F.abs("page_vote")) > SURE).select("doc_id", "text_vote", "page_vote") \
+            .write.parquet(f"{folder}/{turn}")
+        sure = spark.read.parquet(f"{folder}/{turn}")
+        kinds = {(view, label): F.col(f"{view}_vote") * (1 if label else -1) > SURE for view in ("text", "page") for label in (0, 1)}
+        found = sure.agg(*[F.count_if(kind) for kind in kinds.values()]).first()
+        given = {"text": F.lit(None), "page": F.lit(None)}
+        for ((view, label), kind), n in zip(kinds.items(), found):
+            drawn = kind & _part("doc_id", documents * (good if label else 1 - good), n, turn)
+            given[view] = F.when(drawn, F.lit(float(label))).otherwise(given[view])
+        chosen = sure.select(F.col("doc_id").alias("own_id"), *[given[v].cast("double").alias(f"by_{v}") for v in given]) \
+            .where("by_text IS NOT NULL OR by_page IS NOT NULL").dropDuplicates(["own_id"])
+        text, page, rows = features(chosen)
+        by_text, by_page = (rows[f"by_{v}"].to_numpy() for v in ("text", "page"))
+        model = fit_views(examples, ((text[~np.isnan(by_page)], by_page[~np.isnan(by_page)]),
+                                     (page[~np.isnan(by_text)], by_text[~np.isnan(by_text)])))
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, page_cols: tuple[str, ...] = ("source", "lang", "n_chars"),
