@@ -22,8 +22,8 @@ from canopy.llm.hashed_text import distinct, span_hasher, span_hashes, text_slic
 #: Documents of each language that the model is fitted on, about.
 TRAINING_DOCUMENTS = 300
 
-#: Longest piece in bytes; a longer run of letters than ``LONGEST_WORD`` counts as several words.
-LONGEST_PIECE, LONGEST_WORD = 10, 32
+#: Bytes after which a longer run of letters is cut, before the next character, into several words.
+LONGEST_WORD = 32
 
 #: The label of texts that have no letter.
 UNDETERMINED = "und"
@@ -33,50 +33,51 @@ _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _SLOT_BITS = 20
 
 
-def vocabulary_hashes(model_path: str) -> np.ndarray:
-    """Sorted hashes of a sentencepiece vocabulary's pieces and of every single byte."""
+def vocabulary_hashes(model_path: str) -> tuple[np.ndarray, int]:
+    """Sorted hashes of a sentencepiece vocabulary's pieces and of every single byte, and the longest piece's bytes."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_path)
     pieces = {model.id_to_piece(i).replace("▁", "").lower().encode() for i in range(model.vocab_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-    pieces = sorted(p for p in pieces if 1 < len(p) <= LONGEST_PIECE and all(_LETTERS[b] for b in p))
+    pieces = sorted(p for p in pieces if len(p) > 1 and all(_LETTERS[b] for b in p))
     pieces += [bytes([b]) for b in np.flatnonzero(_LETTERS)]
     data = np.frombuffer(b"".join(pieces), np.uint8)
     ends = np.cumsum([len(p) for p in pieces])
-    return np.unique(span_hashes(data, ends - [len(p) for p in pieces], ends))
+    return np.unique(span_hashes(data, ends - [len(p) for p in pieces], ends)), max(map(len, pieces))
 
 
 class _Lattice:
     """The pieces that may stand at each place of some words.
 
-    All arrays have a row per word, the longest words first, so that a place deep in the words
-    only concerns the first ``reach`` of them. ``order`` tells which word a row is.
+    ``pieces`` has for a place and a length the words with such a piece, and which one it is. The
+    longest words come first, so that a place deep in the words only concerns the first ``reach`` of
+    them. ``order`` tells which word a row is.
     """
 
-    def __init__(self, vocabulary: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    def __init__(self, vocabulary: np.ndarray, longest_piece: int, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         self.order = np.argsort(starts - ends, kind="stable")
         starts, ends = starts[self.order], ends[self.order]
         self.lengths = ends - starts
         self.longest = int(self.lengths.max(initial=0))
-        self.reach = np.searchsorted(-self.lengths, -np.arange(self.longest + 1), side="right")
-        self.pieces = np.full((self.longest, LONGEST_PIECE + 1, len(starts)), -1, np.int32)
+        reach = np.searchsorted(-self.lengths, -np.arange(self.longest + 1), side="right")
+        self.pieces: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         hashes = span_hasher(data)
         for at in range(self.longest):
-            for size in range(1, min(LONGEST_PIECE, self.longest - at) + 1):
-                inside = slice(self.reach[at + size])
+            for size in range(1, min(longest_piece, self.longest - at) + 1):
+                inside = slice(reach[at + size])
                 keys = hashes(starts[inside] + at, starts[inside] + at + size)
                 place = np.minimum(np.searchsorted(vocabulary, keys), len(vocabulary) - 1)
-                self.pieces[at, size, inside] = np.where(vocabulary[place] == keys, place, -1)
+                words = np.flatnonzero(vocabulary[place] == keys)
+                if len(words):
+                    self.pieces[at, size] = words.astype(np.int32), place[words].astype(np.int32)
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
-        """Sum over all segmentations of each prefix; ``chance`` ends with a 0 for no piece."""
+        """Sum over all segmentations of each prefix."""
         total = np.zeros((self.longest + 1, len(self.lengths), *chance.shape[1:]), chance.dtype)
         total[0] = 1
-        for end in range(1, self.longest + 1):
-            own = slice(self.reach[end])
-            for size in range(1, min(LONGEST_PIECE, end) + 1):
-                total[end, own] += total[end - size, own] * chance[self.pieces[end - size, size, own]]
+        for (at, size), (words, piece) in self.pieces.items():
+            total[at + size, words] += total[at, words] * chance[piece]
         return total
 
     def expected(self, chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -85,13 +86,10 @@ class _Lattice:
         behind = np.zeros_like(ahead)
         behind[self.lengths, np.arange(len(self.lengths))] = counts[self.order] / ahead[self.lengths, np.arange(len(self.lengths))]
         found = np.zeros(len(chance))
-        for at in range(self.longest - 1, -1, -1):
-            for size in range(1, min(LONGEST_PIECE, self.longest - at) + 1):
-                own = slice(self.reach[at + size])
-                piece = self.pieces[at, size, own]
-                part = chance[piece] * behind[at + size, own]
-                behind[at, own] += part
-                found += np.bincount(piece % len(chance), part * ahead[at, own], len(chance))
+        for (at, size), (words, piece) in reversed(self.pieces.items()):
+            part = chance[piece] * behind[at + size, words]
+            behind[at, words] += part
+            found += np.bincount(piece, part * ahead[at, words], len(chance))
         return found
 
 
@@ -101,23 +99,29 @@ class LanguageModel:
 
     languages: list[str]
     vocabulary: np.ndarray
+    longest_piece: int
     chances: np.ndarray
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log probability of each word in each language."""
-        lattice = _Lattice(self.vocabulary, data, starts, ends)
+        lattice = _Lattice(self.vocabulary, self.longest_piece, data, starts, ends)
         total = np.empty((len(starts), len(self.languages)))
         total[lattice.order] = lattice.forward(self.chances)[lattice.lengths, np.arange(len(starts))]
         return np.log(np.maximum(total, 1e-300))
 
 
 def _letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends, bounds = word_spans(data, offsets, _LETTERS)
-    parts = (ends - starts + LONGEST_WORD - 1) // LONGEST_WORD
+    starts, run_ends, bounds = word_spans(data, offsets, _LETTERS)
+    ends, parts = run_ends, (run_ends - starts + LONGEST_WORD - 1) // LONGEST_WORD
     if len(parts) and parts.max() > 1:
         first = np.cumsum(parts) - parts
         starts = np.repeat(starts, parts) + (np.arange(parts.sum()) - np.repeat(first, parts)) * LONGEST_WORD
-        ends = np.minimum(starts + LONGEST_WORD, np.repeat(ends, parts))
+        cut = np.ones(len(starts), bool)
+        cut[first] = False
+        for _ in range(3):  # a character has at most three bytes after its first
+            starts -= cut & (data[starts] & 0xC0 == 0x80)
+        last, ends = first + parts - 1, np.append(starts[1:], 0)
+        ends[last] = run_ends
         bounds = np.searchsorted(starts, offsets)
     return starts, ends, bounds
 
@@ -133,27 +137,27 @@ def fit_languages(labelled: DataFrame, model_path: str, text_col: str = "text",
                                                               F.col(text_col).cast("string").alias("text"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(0, np.uint64), np.zeros((1, 0)))
+        return LanguageModel([], np.zeros(0, np.uint64), 0, np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))])
     chosen = rows.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     sample = chosen.toArrow()
-    vocabulary = vocabulary_hashes(model_path)
+    vocabulary, longest_piece = vocabulary_hashes(model_path)
     languages = sorted(sizes)
-    chances = np.zeros((len(vocabulary) + 1, len(languages)))
+    chances = np.zeros((len(vocabulary), len(languages)))
     labels = np.array(sample["lang"].to_pylist(), object)
     for k, lang in enumerate(languages):
         texts = pa.array([" ".join(t for t in sample["text"].filter(pa.array(labels == lang)).to_pylist() if t)])
         _, _, data, offsets = next(text_slices(texts))
         starts, ends, _ = _letter_runs(data, offsets)
         first, back = distinct(span_hashes(data, starts, ends))
-        chance = np.append(np.full(len(vocabulary), 1 / len(vocabulary)), 0)
+        chance = np.full(len(vocabulary), 1 / len(vocabulary))
         if len(first):
-            lattice, counts = _Lattice(vocabulary, data, starts[first], ends[first]), np.bincount(back)
+            lattice, counts = _Lattice(vocabulary, longest_piece, data, starts[first], ends[first]), np.bincount(back)
             for _ in range(rounds):
-                found = lattice.expected(chance, counts)[:-1] + 0.01
-                chance = np.append(found / found.sum(), 0)
+                found = lattice.expected(chance, counts) + 0.01
+                chance = found / found.sum()
         chances[:, k] = chance
-    return LanguageModel(languages, vocabulary, chances)
+    return LanguageModel(languages, vocabulary, longest_piece, chances)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
