@@ -16,6 +16,9 @@ from canopy.session import fresh_dir
 #: Draws that make up a mix, about. More give smaller blocks and shares nearer to the targets.
 DRAWS = 1 << 20
 
+#: Blocks of a source at least, if it has as many words, so that a tiny one meets its target too.
+LEAST_BLOCKS = 64
+
 #: Documents whose word positions one task adds up.
 DOCUMENTS_PER_BUCKET = 50_000
 
@@ -70,10 +73,11 @@ def mix_sources(docs: DataFrame, weight: Column, share: float = 1.0, repeats: in
     sizes = spark.read.parquet(f"{folder}/sizes")
     block = (sizes.agg(F.sum("source_size")).first()[0] or 0) // DRAWS + 1
 
-    blocks = F.ceil(F.col("source_size") / block)
+    width = F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.col("source_size") / LEAST_BLOCKS)))
     source_targets(sizes.drop("n"), weight, share, repeats).join(sizes.select("source", "n").withColumnRenamed("source", "same"),
                                                                  F.col("source").eqNullSafe(F.col("same"))).drop("same") \
-        .withColumn("blocks", blocks) \
+        .withColumn("width", width) \
+        .withColumn("blocks", F.ceil(F.col("source_size") / F.col("width"))) \
         .withColumn("draws", F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)) * F.col("blocks"), F.lit(0.0))) \
         .write.parquet(f"{folder}/targets")
     targets = spark.read.parquet(f"{folder}/targets")
@@ -81,7 +85,7 @@ def mix_sources(docs: DataFrame, weight: Column, share: float = 1.0, repeats: in
 
     # Where a document stands among its source's shuffled words: sums by bucket, then inside each.
     buckets = F.floor(F.col("n") / DOCUMENTS_PER_BUCKET) + 1
-    placed = rows.join(targets.select(F.col("source").alias("same"), "source_size", "rank", "target", "n"),
+    placed = rows.join(targets.select(F.col("source").alias("same"), "source_size", "rank", "target", "n", "width"),
                        F.col("source").eqNullSafe(F.col("same"))).drop("same") \
         .withColumn("bucket", F.pmod("order", buckets))
     earlier = Window.partitionBy("rank").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -93,7 +97,7 @@ def mix_sources(docs: DataFrame, weight: Column, share: float = 1.0, repeats: in
         .withColumn("end", F.col("start") + F.col("size"))
 
     # A document takes part in each block that it touches as often as the block is drawn.
-    width = F.lit(block)
+    width = F.col("width")
     touched = spread.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("start") / width), F.floor(F.greatest("start", F.col("end") - 1) / width))))
     words = F.least("end", (F.col("block") + 1) * width) - F.greatest("start", F.col("block") * width)

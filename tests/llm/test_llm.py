@@ -299,13 +299,36 @@ def test_languages(spark, empty):
 
 
 def test_word_probability_sums_all_segmentations():
-    data = np.frombuffer(b"abc", np.uint8)
-    spans = [(0, 1), (1, 2), (2, 3), (0, 2)]
-    hashes = np.array([language.span_hashes(data, np.array([a]), np.array([b]))[0] for a, b in spans])
+    chance = {"a": 0.2, "b": 0.1, "c": 0.3, "ab": 0.15, "bc": 0.05, "cab": 0.1, "abcabcabcabc": 0.1}
+    data = np.frombuffer("".join(chance).encode(), np.uint8)
+    ends = np.cumsum([len(p) for p in chance])
+    hashes = language.span_hashes(data, ends - [len(p) for p in chance], ends)
     order = np.argsort(hashes)
-    chances = np.append(np.array([0.3, 0.2, 0.4, 0.1])[order], 0)[:, None]
-    score = language.LanguageModel(["x"], hashes[order], chances).word_scores(data, np.array([0]), np.array([3]))
-    assert np.isclose(np.exp(score[0, 0]), 0.3 * 0.2 * 0.4 + 0.1 * 0.4)
+    model = language.LanguageModel(["x"], hashes[order], 12, np.array(list(chance.values()))[order][:, None])
+
+    def every_way(word):
+        return sum(p * every_way(word[len(piece):]) for piece, p in chance.items() if word.startswith(piece)) if word else 1
+
+    words = ["abc", "a", "cabab", "abcabcabcabcab", "bcbc"]
+    ends = np.cumsum([len(w) for w in words])
+    scores = model.word_scores(np.frombuffer("".join(words).encode(), np.uint8), ends - [len(w) for w in words], ends)
+    assert np.allclose(np.exp(scores[:, 0]), [every_way(w) for w in words])
+
+
+def test_long_runs_of_letters_are_cut_between_characters():
+    text = "\u8bed\u8a00" * 40 + " ab " + "\u0436" * 33
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts, ends, bounds = language._letter_runs(data, np.array([0, len(data)]))
+    parts = [bytes(data[a:b]).decode() for a, b in zip(starts, ends)]
+    assert "".join(parts) == text.replace(" ", "") and "ab" in parts and list(bounds) == [0, len(parts)]
+
+
+def test_tiny_source_meets_its_target(spark):
+    # Made-up sources: one of 200 words beside one of 4 million.
+    df = spark.range(2_010).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 10, "a").otherwise("b").alias("source"),
+                                   F.repeat(F.lit("w "), F.when(F.col("id") < 10, 20).otherwise(2_000)).alias("text"))
+    got = mixing.mix_sources(df, F.lit(1)).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert {r.source: r.target for r in got}["a"] == 600 and all(abs(r.taken - r.target) <= 0.03 * r.target for r in got)
 
 
 def test_mixing(docs, rows, empty):
