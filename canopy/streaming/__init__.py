@@ -1,6 +1,7 @@
-"""Structured Streaming ingestion of watering events into the raw layer, the dimension and the activity fact."""
+"""Structured Streaming ingestion of watering events into the raw layer, the dimension and the activity fact, and change logs."""
 
 from canopy.streaming.activity import read_activity_fact, start_activity_fact, stream_activity_fact
+from canopy.streaming.change_log import read_changed_table, stream_change_log
 from canopy.streaming.watering import (
     raw_stream,
     read_event_stream,
@@ -8,5 +9,5 @@ from canopy.streaming.watering import (
     stream_watering_dim,
 )
 
-__all__ = ["raw_stream", "read_activity_fact", "read_event_stream", "start_activity_fact", "stream_activity_fact",
-           "stream_raw_table", "stream_watering_dim"]
+__all__ = ["raw_stream", "read_activity_fact", "read_changed_table", "read_event_stream", "start_activity_fact",
+           "stream_activity_fact", "stream_change_log", "stream_raw_table", "stream_watering_dim"]
