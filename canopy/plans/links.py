@@ -25,6 +25,9 @@ LINKS: dict[str, dict[str, str]] = {
 
 _LINK = ["table_name", "column_name", "value"]
 
+#: Rows from which a value is common. There can't be many such values.
+COMMON_ROWS = 100_000
+
 
 def _links(name: str, df: DataFrame) -> DataFrame:
     """One row per row and linking column of a table, from one scan."""
@@ -34,7 +37,16 @@ def _links(name: str, df: DataFrame) -> DataFrame:
         .select("table_name", "id", "link.*")
 
 
-def check_links(tables: Mapping[str, DataFrame], broken_rows: str) -> DataFrame:
+def _broken_links(links: DataFrame, checked: DataFrame, common_rows: int) -> DataFrame:
+    """The links with a broken value. Those with a common value are told where they are read, so none is sent to one task."""
+    known = F.broadcast(checked.where(F.col("rows") > common_rows).select(*_LINK, F.col("broken").alias("common_broken")))
+    told = links.where("value IS NOT NULL").join(known, _LINK, "left")
+    others = checked.where("broken").where(F.col("rows") <= common_rows).select(*_LINK)
+    return told.where("common_broken").drop("common_broken") \
+        .unionByName(told.where("common_broken IS NULL").drop("common_broken").join(others, _LINK))
+
+
+def check_links(tables: Mapping[str, DataFrame], broken_rows: str, common_rows: int = COMMON_ROWS) -> DataFrame:
     """Count missing and broken links of every table, and write the rows with a broken one.
 
     A link is missing if it is null, and broken if no row of the table it points to has it as ``id``.
@@ -54,7 +66,7 @@ def check_links(tables: Mapping[str, DataFrame], broken_rows: str) -> DataFrame:
     values = links.groupBy(*_LINK, "target").agg(F.count(F.lit(1)).alias("rows"))
     checked = materialize(values.join(ids, ["target", "value"], "left")
                           .withColumn("broken", F.expr("value IS NOT NULL AND found IS NULL")).select(*_LINK, "rows", "broken"))
-    links.join(checked.where("broken").select(*_LINK), _LINK).select("table_name", "id", "column_name", "value") \
+    _broken_links(links, checked, common_rows).select("table_name", "id", "column_name", "value") \
         .write.mode("overwrite").parquet(broken_rows)
 
     none = checked.sparkSession.createDataFrame([(t, c, None, 0, False) for t, columns in LINKS.items() for c in columns],

@@ -78,7 +78,8 @@ def test_companions_by_shared_owners(spark):
     assert rows(closest_companions(df, "u", "p", most=1)) == [r for r in expected if r[1] == 1]
 
 
-def test_broken_links(spark):
+@pytest.mark.parametrize("common_rows", [100_000, 1])
+def test_broken_links(spark, common_rows):
     tables = {n: spark.createDataFrame([], source_schema(n)) for n in APP_TABLES}
 
     def table(name, columns, data):
@@ -90,7 +91,7 @@ def test_broken_links(spark):
     table("watering_histories", ["id", "user_id", "plant_id"], [(1, 1, 5), (2, 0, 5), (2, 0, 5), (3, None, 9), (4, 3, None)])
     folder = fresh_dir(spark, "broken")
     report = {(r.table_name, r.column_name): (r.rows, r.missing_links, r.broken_links)
-              for r in check_links(tables, folder).collect()}
+              for r in check_links(tables, folder, common_rows).collect()}
     assert len(report) == sum(map(len, LINKS.values())) == 13
     assert report.pop(("watering_histories", "user_id")) == (5, 1, 3)
     assert report.pop(("watering_histories", "plant_id")) == (5, 1, 1)
