@@ -41,11 +41,14 @@ def staged_table(raw: DataFrame, now=None) -> DataFrame:
     return cleanse_table(empty_strings_to_null(raw), now, exempt=NEVER_FILLED)
 
 
+def raw_rows(df: DataFrame, now=None) -> DataFrame:
+    """The row-wise part of RAW(t): cleansing and type repair, no deduplication."""
+    return coerce_types(clean_text_columns(fill_nulls_by_type(df, now, exempt=NEVER_FILLED)), now)
+
+
 def staged_rows(df: DataFrame, now=None) -> DataFrame:
     """The row-wise part of STAGED(source): both cleansing passes and the type repair, no deduplication."""
-    once = clean_text_columns(fill_nulls_by_type(df, now, exempt=NEVER_FILLED))
-    coerced = coerce_types(once, now)
-    return clean_text_columns(fill_nulls_by_type(empty_strings_to_null(coerced), now, exempt=NEVER_FILLED))
+    return clean_text_columns(fill_nulls_by_type(empty_strings_to_null(raw_rows(df, now)), now, exempt=NEVER_FILLED))
 
 
 def staged_from_source(df: DataFrame, now=None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from canopy.plans.layers import raw_table
+from canopy.plans.layers import raw_rows
 from canopy.sources.tables import list_folder
 
 #: Buckets of a table. A batch with few changes writes few of them.
@@ -23,10 +23,13 @@ BUCKETS = 64
 
 
 def _last_changes(changes: DataFrame) -> DataFrame:
-    """The change with the highest number of each id; a deletion without the row's values."""
+    """The change with the highest number of each id; a deletion without the row's values.
+
+    Changes are dealt out by bucket, as they are written, so they are exchanged only once.
+    """
     values = [c for c in changes.columns if c not in ("id", "change", "deleted", "bucket")]
     kept = F.struct("change", "deleted", *[F.when(~F.col("deleted"), F.col(f"`{c}`")).alias(c) for c in values])
-    return changes.groupBy("bucket", "id").agg(F.max_by(kept, "change").alias("last")).select("bucket", "id", "last.*")
+    return changes.repartition("bucket").groupBy("bucket", "id").agg(F.max_by(kept, "change").alias("last")).select("bucket", "id", "last.*")
 
 
 def _current(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
@@ -46,16 +49,15 @@ def apply_changes(spark: SparkSession, changes: DataFrame, batch: int, folder: s
     ``buckets`` must stay the same for a folder.
     """
     part = f"batch={batch}"
-    _last_changes(raw_table(changes, now).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))) \
-        .write.mode("overwrite").parquet(f"{folder}/arrived/{part}")
-    new = spark.read.parquet(f"{folder}/arrived/{part}")
-    touched = new.select("bucket").distinct()
-    if touched.isEmpty():
+    # Copies of a change need no look here: one change of each id is kept below.
+    new = raw_rows(changes, now).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # numbers below `buckets`
+    if not touched:
         return
     before = _current(spark, folder, batch)
-    merged = new if before is None else _last_changes(new.unionByName(before.join(F.broadcast(touched), "bucket", "left_semi")))
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/rows/{part}")
-    touched.coalesce(1).write.mode("overwrite").parquet(f"{folder}/complete/{part}")
+    known = new if before is None else new.unionByName(before.where(F.col("bucket").isin(touched)))
+    _last_changes(known).write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/rows/{part}")
+    spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite").parquet(f"{folder}/complete/{part}")
 
 
 def read_changed_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from canopy.session import fresh_dir
+from canopy.sources.tables import list_folder
 from canopy.streaming import read_changed_table, stream_change_log
 from canopy.streaming.change_log import apply_changes
 
@@ -36,3 +37,9 @@ def test_stream_goes_on_after_a_stop(spark):
         spark.createDataFrame(changes, SCHEMA).repartition(2).write.mode("append").parquet(f"{work}/in")
         stream_change_log(spark, f"{work}/in", f"{work}/raw", f"{work}/checkpoint", max_files_per_trigger=1)
     assert rows(spark, f"{work}/raw") == [(2, "Bob")]
+
+
+def test_a_batch_writes_its_rows_once(spark):
+    folder = fresh_dir(spark, "changes")
+    apply_changes(spark, spark.createDataFrame([(1, "Ann", 2, False), (1, None, 1, False)], SCHEMA), 0, folder)
+    assert [name for name, _ in list_folder(spark, folder)] == ["complete", "rows"]
