@@ -1,9 +1,10 @@
 """CSV exports that other tools wrote: large files, line breaks in values, mixed formats.
 
 Spark reads a CSV file with line breaks inside quoted values in one task. Here a file is read as
-lines, split over tasks like any text. A line starts a record if an even number of quotes stands
-before it in the file; the quotes of each split are counted first, so every split knows how it
-begins. Records that run over the end of a split are put together afterwards.
+lines, split over tasks like any text, and the lines of a split are cut into blocks. A line starts a
+record if an even number of quotes stands before it in the file; the quotes of each block are counted
+first, so every block knows how it begins. Records that run over the end of a block are put together
+afterwards.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from canopy.sources.csv import csv_tables
 #: Stands for an empty field while records are parsed, which tells it from an empty text ("").
 _NO_VALUE = "\u0001no value\u0001"
 
+#: Lines of a block. A task holds whole blocks, so they are much smaller than the splits of a file.
+BLOCK_LINES = 20_000
+
 _FIELD_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST", "nullValue": _NO_VALUE,
                   "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -29,29 +33,33 @@ _FIELD_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAI
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file set as text (column ``record``), each file's header left out."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"))
+    lines = lines.withColumn("block", F.struct("split", F.floor(F.col("line") / BLOCK_LINES).alias("part"))).drop("split")
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy("file", "split").agg(F.sum(quotes).alias("quotes")) \
-        .select("file", "split", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("quotes_before"))
-
-    split = Window.partitionBy("file", "split").orderBy("line")
-    before = split.rowsBetween(Window.unboundedPreceding, -1)
-    placed = lines.withColumn("line", F.monotonically_increasing_id()).join(splits, ["file", "split"]) \
+    in_file = Window.partitionBy("file").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes")) \
+        .select("file", "block", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("quotes_before"),
+                (F.row_number().over(in_file) == 1).alias("first"))
+
+    block = Window.partitionBy("file", "block").orderBy("line")
+    before = block.rowsBetween(Window.unboundedPreceding, -1)
+    placed = lines.join(blocks, ["file", "block"]) \
         .withColumn("quotes_before", F.col("quotes_before") + F.coalesce(F.sum(quotes).over(before), F.lit(0))) \
-        .withColumn("header", (F.col("split") == 0) & (F.row_number().over(split) == 1)).where("NOT header")
-    # "start" is the line where a line's record began; null if that lies in an earlier split.
-    started = placed.withColumn("start", F.max(F.expr("IF(quotes_before % 2 = 0, line, NULL)")).over(split))
-    pieces = materialize(started.groupBy("file", "split", "start").agg(
+        .withColumn("header", F.col("first") & (F.row_number().over(block) == 1)).where("NOT header")
+    # "start" is the line where a line's record began; null if that lies in an earlier block.
+    started = placed.withColumn("start", F.max(F.expr("IF(quotes_before % 2 = 0, line, NULL)")).over(block))
+    pieces = materialize(started.groupBy("file", "block", "start").agg(
         F.expr("array_join(transform(sort_array(collect_list(struct(line, value))), x -> x.value), '\n')").alias("record"))
-        .withColumn("last", F.max("start").over(Window.partitionBy("file", "split")).eqNullSafe(F.col("start"))))
+        .withColumn("last", F.max("start").over(Window.partitionBy("file", "block")).eqNullSafe(F.col("start"))))
 
-    # At most two pieces of a split can belong to a record that runs over its ends.
+    # At most two pieces of a block can belong to a record that runs over its ends.
     at_ends = pieces.where("last OR start IS NULL")
-    order = Window.partitionBy("file").orderBy("split", F.col("start").asc_nulls_first())
+    order = Window.partitionBy("file").orderBy("block", F.col("start").asc_nulls_first())
     whole = at_ends.withColumn("number", F.count("start").over(order)) \
         .groupBy("file", "number").agg(F.expr(
-            "array_join(transform(sort_array(collect_list(struct(split, start, record))), x -> x.record), '\n')").alias("record"))
+            "array_join(transform(sort_array(collect_list(struct(block, start, record))), x -> x.record), '\n')").alias("record"))
     return pieces.where("NOT last AND start IS NOT NULL").select("record").unionByName(whole.select("record"))
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from canopy.session import fresh_dir
 from canopy.sinks import write_csv
+from canopy.sources import exports
 from canopy.sources import ExportFolder, as_declared, read_csv, read_export, row_counts
 from canopy.sources.exports import csv_records
 
@@ -38,6 +40,22 @@ def test_values_survive_any_split(spark, split_size):
     assert sorted(map(tuple, read_export(spark, folder, df.schema).collect())) == rows
 
 
+def test_a_split_is_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exports, "BLOCK_LINES", 3, raising=False)
+    # Made-up values, every third with line breaks.
+    rows = [(i, "a\n\"b\"\n\nc" if i % 3 == 0 else "d") for i in range(60)]
+    lines = [f'{i},"{text.replace(chr(34), chr(34) * 2)}"' for i, text in rows]
+    path = save(spark, f"{fresh_dir(spark, 'export')}/t.csv", "\n".join(["id,a", *lines]))
+    schema = StructType([StructField("id", StringType()), StructField("a", StringType())])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = csv_records(spark, path).select(F.spark_partition_id()).distinct().count()
+        assert sorted((int(r.id), r.a) for r in read_export(spark, path, schema).collect()) == rows
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 2
+
+
 def test_types_formats_and_header_order(spark):
     folder = fresh_dir(spark, "export")
     save(spark, f"{folder}/users.csv",
