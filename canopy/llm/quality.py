@@ -144,11 +144,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, page_cols: tuple[str, ...] =
     truth = rows["own_label"].to_numpy().astype(float)
     examples = (text, truth), (page, truth)
     model, good = fit_views(examples), truth.mean() if len(truth) else 0.5
-    unlabelled = texts.join(known, "own_id", "left_anti")
+    labelled = known.select(F.col("own_id").alias("doc_id"))
     for turn in range(rounds if len(truth) else 0):
-        score_quality(unlabelled, model, pages, id_col="own_id", text_col="own_text") \
+        # Labelled documents are left out after scoring, so that votes are exchanged and not texts.
+        score_quality(texts, model, pages, id_col="own_id", text_col="own_text") \
             .where(F.greatest(F.abs("text_vote"), F.abs("page_vote")) > SURE).select("doc_id", "text_vote", "page_vote") \
-            .write.parquet(f"{folder}/{turn}")
+            .join(labelled, "doc_id", "left_anti").write.parquet(f"{folder}/{turn}")
         sure = spark.read.parquet(f"{folder}/{turn}")
         kinds = {(view, label): F.col(f"{view}_vote") * (1 if label else -1) > SURE for view in ("text", "page") for label in (0, 1)}
         found = sure.agg(*[F.count_if(kind) for kind in kinds.values()]).first()

@@ -357,3 +357,17 @@ def test_quality_on_held_out_documents(spark, empty):
     got = {r.doc_id: r for r in quality.score_quality(df, model).collect()}
     assert np.mean([got[i].kept == bool(t) for i, *_, t in made[300:]]) > 0.97 and got[600].score == 0
     assert quality.score_quality(empty, model).count() == 0
+
+
+def test_quality_exchanges_no_texts(spark, monkeypatch):
+    plans, score = [], quality.score_quality
+
+    def seen(docs, *args, **kwargs):
+        plans.append(docs._jdf.queryExecution().optimizedPlan().toString())
+        return score(docs, *args, **kwargs)
+
+    monkeypatch.setattr(quality, "score_quality", seen)
+    # Made-up texts.
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 7).alias("text"), F.col("id").alias("n_chars"))
+    quality.fit_quality(docs, docs.where("doc_id < 30").select("doc_id", (F.col("doc_id") % 2).alias("quality")), ("n_chars",), rounds=1)
+    assert len(plans) == 1 and "Join" not in plans[0]
