@@ -45,7 +45,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
 
     block = Window.partitionBy("file", "block").orderBy("line")
     before = block.rowsBetween(Window.unboundedPreceding, -1)
-    placed = lines.join(blocks, ["file", "block"]) \
+    # Broadcast, as a join of the two would deal out the lines by file: a row per block is little.
+    placed = lines.join(F.broadcast(blocks), ["file", "block"]) \
         .withColumn("quotes_before", F.col("quotes_before") + F.coalesce(F.sum(quotes).over(before), F.lit(0))) \
         .withColumn("header", F.col("first") & (F.row_number().over(block) == 1)).where("NOT header")
     # "start" is the line where a line's record began; null if that lies in an earlier block.
