@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canopy.operators.median import median_by
-from canopy.operators.overlap import closest_companions
+from canopy.operators.overlap import closest_companions, items_with_common_owners
 from canopy.operators.running import maximum_before
 from canopy.operators.similar_names import closest_names
 from canopy.plans.links import LINKS, check_links
@@ -78,6 +78,16 @@ def test_companions_by_shared_owners(spark):
     assert rows(closest_companions(df, "u", "p", most=1)) == [r for r in expected if r[1] == 1]
 
 
+def test_no_task_counts_more_pairs_when_there_are_more(spark):
+    for owners in (10, 40):
+        # Each owner has 30 items of their own, so all pairs are different.
+        df = spark.range(owners * 30).selectExpr("id div 30 AS u", "id AS p")
+        pairs = items_with_common_owners(df, "u", "p", pairs_per_task=900)
+        tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert sum(tasks) == owners * 30 * 29
+        assert max(tasks) < 900
+
+
 @pytest.mark.parametrize("common_rows", [100_000, 1])
 def test_broken_links(spark, common_rows):
     tables = {n: spark.createDataFrame([], source_schema(n)) for n in APP_TABLES}
